@@ -14,8 +14,12 @@ from cartwise.operators import features as feat
 from cartwise.operators import interactions as inter
 from cartwise.operators import profiling as prof
 from cartwise.operators import ratings as rt
+from cartwise.operators import evaluation as ev
+from cartwise.operators import predictors as pr
+from cartwise.operators import rules
+from cartwise.operators import similarity as sim
 from cartwise.plans import inputs as io
-from cartwise.sources import exports
+from cartwise.sources import exports, stage_files
 
 
 # ---------------------------------------------------------------- ingest
@@ -233,3 +237,140 @@ def fold_assignment(spark, tables_dir):
 
 def unseen_candidates(spark, tables_dir):
     return rt.unseen_candidates(io.ratings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- rules
+
+def _baskets(spark, tables_dir):
+    return inter.purchased_sets(io.interactions(spark, tables_dir))
+
+
+def frequent_itemsets(spark, tables_dir):
+    return rules.frequent_itemsets(_baskets(spark, tables_dir))
+
+
+def association_rules(spark, tables_dir):
+    return rules.association_rules(frequent_itemsets(spark, tables_dir))
+
+
+def pruned_rules(spark, tables_dir):
+    return rules.pruned_rules(association_rules(spark, tables_dir))
+
+
+def top_rules(spark, tables_dir):
+    return rules.top_rules(association_rules(spark, tables_dir))
+
+
+def match_rules(spark, tables_dir):
+    mining = rules.mine_itemsets(_baskets(spark, tables_dir))
+    return rules.match_rules(mining.occurrences,
+                             rules.pruned_rules(rules.association_rules(mining.itemsets)))
+
+
+def rule_recommendations(spark, tables_dir):
+    return rules.rule_recommendations(io.interactions(spark, tables_dir),
+                                      _baskets(spark, tables_dir))
+
+
+def rule_recommendations_literal(spark, tables_dir):
+    return rules.rule_recommendations(io.interactions(spark, tables_dir),
+                                      _baskets(spark, tables_dir),
+                                      drop_mirrors=False, exclude_purchased=False)
+
+
+def rule_recommendation_coverage(spark, tables_dir):
+    interactions = io.interactions(spark, tables_dir)
+    return rules.recommendation_coverage(interactions, rule_recommendations(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- predictors
+
+def _rated(spark, tables_dir):
+    return rt.rated(io.ratings(spark, tables_dir))
+
+
+def _unseen(spark, tables_dir):
+    return rt.unseen_candidates(io.ratings(spark, tables_dir))
+
+
+def _score_unseen(spark, tables_dir, model):
+    return model(_rated(spark, tables_dir), _unseen(spark, tables_dir)).select(
+        "segment", "customer_id", "item", "estimate", "was_impossible")
+
+
+def baseline_predictor(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, pr.baseline_predictor)
+
+
+def slope_one(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, pr.slope_one)
+
+
+def knn_basic(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, pr.knn_basic)
+
+
+def knn_means(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, pr.knn_means)
+
+
+def knn_zscore(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, pr.knn_zscore)
+
+
+def knn_baseline(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, pr.knn_baseline)
+
+
+def normal_predictor(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, pr.normal_predictor)
+
+
+def customer_msd_similarity(spark, tables_dir):
+    return sim.customer_msd_similarity(_rated(spark, tables_dir))
+
+
+def item_cosine_similarity(spark, tables_dir):
+    return sim.item_cosine_similarity(_rated(spark, tables_dir))
+
+
+def item_similarity_recommendations(spark, tables_dir):
+    scores = pr.item_similarity_scores(_rated(spark, tables_dir), _unseen(spark, tables_dir))
+    return pr.top_n(scores).select("customer_id", "segment", "item", "score", "rank")
+
+
+def slope_one_top10(spark, tables_dir):
+    est = slope_one(spark, tables_dir).withColumnRenamed("estimate", "score")
+    return pr.top_n(est).select("customer_id", "segment", "item", "score", "rank")
+
+
+def slope_one_recommendation_report(spark, tables_dir):
+    """Slope One top ten per rated customer, written as one CSV hand-off."""
+    customers = io.ratings(spark, tables_dir).select("customer_id", "segment").distinct()
+    report = rules.recommendation_report(customers, slope_one_top10(spark, tables_dir),
+                                         order_col="rank")
+    path = io.output_path(spark, tables_dir, "reports/slope_one_recommendations")
+    stage_files.write_stage_csv(report, path)
+    return stage_files.read_stage_csv(spark, path, report.schema)
+
+
+# ---------------------------------------------------------------- evaluation
+
+def train_test_split_table(spark, tables_dir):
+    return rt.train_test_split(io.ratings(spark, tables_dir))
+
+
+def baseline_holdout_rmse(spark, tables_dir):
+    return ev.baseline_holdout_rmse(train_test_split_table(spark, tables_dir))
+
+
+def prediction_diagnostics(spark, tables_dir):
+    return ev.prediction_diagnostics(train_test_split_table(spark, tables_dir))
+
+
+def extreme_predictions(spark, tables_dir):
+    return ev.extreme_predictions(prediction_diagnostics(spark, tables_dir))
+
+
+def cross_validated_rmse(spark, tables_dir):
+    return ev.cross_validated_rmse(rt.fold_assignment(io.ratings(spark, tables_dir)))
