@@ -142,13 +142,24 @@ def minmax_scaled_features(features: DataFrame) -> DataFrame:
     applied as literals.
     """
     scalars = ["freq", "gross_mean", "gross_median"]
-    stats = features.agg(*[F.min(c).alias(f"{c}_min") for c in scalars],
-                         *[F.max(c).alias(f"{c}_max") for c in scalars]).first()
-    map_stats = {}
-    for m in ("gross_by_brick", "qty_by_brick"):
-        rows = (features.select(F.explode(m).alias("k", "v")).groupBy("k")
-                .agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
-        map_stats[m] = {r["k"]: (r["lo"], r["hi"]) for r in rows}
+    # One pass: every feature value as (map, key, value), then min and max
+    # per feature; the result has one row per feature.
+    long = features.select(F.explode(F.array(
+        *[F.struct(F.lit(m).alias("m"), F.map_entries(m).alias("e")) for m in
+          ("gross_by_brick", "qty_by_brick")],
+        *[F.struct(F.lit("").alias("m"),
+                   F.array(F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("value")))
+                   .alias("e")) for c in scalars])).alias("s"))
+    long = long.select(F.col("s.m").alias("m"), F.explode("s.e").alias("kv"))
+    rows = (long.groupBy("m", F.col("kv.key").alias("k"))
+            .agg(F.min("kv.value").alias("lo"), F.max("kv.value").alias("hi")).collect())
+    map_stats = {"gross_by_brick": {}, "qty_by_brick": {}}
+    stats = {}
+    for r in rows:
+        if r["m"]:
+            map_stats[r["m"]][r["k"]] = (r["lo"], r["hi"])
+        else:
+            stats[f"{r['k']}_min"], stats[f"{r['k']}_max"] = r["lo"], r["hi"]
 
     def scale(col, lo, hi):
         if lo is None or hi is None or hi == lo:
@@ -158,12 +169,18 @@ def minmax_scaled_features(features: DataFrame) -> DataFrame:
     out = [F.col("customer_id")]
     for m in ("gross_by_brick", "qty_by_brick"):
         stats_m = map_stats[m]
-        out.append(F.transform_values(m, lambda k, v, s=stats_m: _scale_by_key(k, v, s)).alias(m))
+        out.append(F.transform_values(m, _scaler(stats_m)).alias(m))
     for c in scalars:
-        out.append(scale(F.col(c), stats[f"{c}_min"], stats[f"{c}_max"]).alias(c))
+        out.append(scale(F.col(c), stats.get(f"{c}_min"), stats.get(f"{c}_max")).alias(c))
     return features.select(*out)
 
 
+def _scaler(stats: dict):
+    def scale_entry(k, v):
+        return _scale_by_key(k, v, stats)
+    return scale_entry
+
+
 def _scale_by_key(k, v, stats: dict):
     expr = F.lit(0.0)
     for key, (lo, hi) in stats.items():

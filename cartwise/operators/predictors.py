@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from cartwise.functions.columns import hash_unit
 from cartwise.operators.similarity import item_pair_moments, nearest_raters
-from cartwise.session import cut_lineage
+from cartwise.session import cut_lineage, materialize
 
 SCALE = (1.0, 7.0)
 PREDICTION_COLUMNS = ["customer_id", "item", "estimate", "was_impossible"]
@@ -81,20 +81,24 @@ def fit_baseline(train: DataFrame, keys=("segment",), epochs: int = 10, reg_u: f
                .groupBy(*keys, "item")
                .agg((F.sum(F.col("r") - F.col("mu") - F.col("b_u"))
                      / (F.lit(reg_i) + F.count(F.lit(1)))).alias("b_i")))
-        b_u = (r.join(b_i, keys + ["item"])
+        # b_i has one row per group and catalogue class: a bounded broadcast.
+        b_u = (r.join(F.broadcast(b_i), keys + ["item"])
                .groupBy(*keys, "customer_id")
                .agg((F.sum(F.col("r") - F.col("mu") - F.col("b_i"))
                      / (F.lit(reg_u) + F.count(F.lit(1)))).alias("b_u")))
         if epoch % checkpoint_every == 0 or epoch == epochs:
             b_i = cut_lineage(b_i)
             b_u = cut_lineage(b_u)
+        else:
+            b_i = materialize(b_i)
+            b_u = materialize(b_u)
     return Baseline(mu, b_u, b_i)
 
 
 def baseline_estimates(model: Baseline, pairs: DataFrame, keys=("segment",)) -> DataFrame:
     """b_ui = mu + b_u + b_i; unknown customers or items have bias 0."""
     keys = list(keys)
-    p = (pairs.select(*keys, "customer_id", "item").join(model.mu, keys)
+    p = (pairs.join(model.mu, keys)
          .join(model.b_u, keys + ["customer_id"], "left")
          .join(model.b_i, keys + ["item"], "left"))
     return p.withColumn("b_ui", F.col("mu") + F.coalesce("b_u", F.lit(0.0))

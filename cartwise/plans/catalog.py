@@ -15,8 +15,10 @@ from cartwise.operators import interactions as inter
 from cartwise.operators import profiling as prof
 from cartwise.operators import ratings as rt
 from cartwise.operators import evaluation as ev
+from cartwise.operators import factorization as fac
 from cartwise.operators import predictors as pr
 from cartwise.operators import rules
+from cartwise.operators import segmentation as seg
 from cartwise.operators import similarity as sim
 from cartwise.plans import inputs as io
 from cartwise.sources import exports, stage_files
@@ -286,11 +288,11 @@ def rule_recommendation_coverage(spark, tables_dir):
 # ---------------------------------------------------------------- predictors
 
 def _rated(spark, tables_dir):
-    return rt.rated(io.ratings(spark, tables_dir))
+    return rt.rated(io.ratings_table(spark, tables_dir))
 
 
 def _unseen(spark, tables_dir):
-    return rt.unseen_candidates(io.ratings(spark, tables_dir))
+    return rt.unseen_candidates(io.ratings_table(spark, tables_dir))
 
 
 def _score_unseen(spark, tables_dir, model):
@@ -357,7 +359,7 @@ def slope_one_recommendation_report(spark, tables_dir):
 # ---------------------------------------------------------------- evaluation
 
 def train_test_split_table(spark, tables_dir):
-    return rt.train_test_split(io.ratings(spark, tables_dir))
+    return rt.train_test_split(io.ratings_table(spark, tables_dir))
 
 
 def baseline_holdout_rmse(spark, tables_dir):
@@ -373,4 +375,66 @@ def extreme_predictions(spark, tables_dir):
 
 
 def cross_validated_rmse(spark, tables_dir):
-    return ev.cross_validated_rmse(rt.fold_assignment(io.ratings(spark, tables_dir)))
+    return ev.cross_validated_rmse(rt.fold_assignment(io.ratings_table(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- segmentation
+
+def segment_customers(spark, tables_dir):
+    return seg.segment_customers(customer_features(spark, tables_dir))
+
+
+def elbow_curve(spark, tables_dir):
+    return seg.elbow_curve(customer_features(spark, tables_dir))
+
+
+def _labelled_vectors(spark, tables_dir):
+    labelled = label_features(spark, tables_dir)
+    return seg.feature_vectors(labelled).join(labelled.select("customer_id", "segment"),
+                                              "customer_id")
+
+
+def silhouette_score(spark, tables_dir):
+    return seg.silhouette(_labelled_vectors(spark, tables_dir))
+
+
+def silhouette_sampled(spark, tables_dir):
+    return seg.silhouette(_labelled_vectors(spark, tables_dir), sample_per_segment=1000)
+
+
+def silhouette_curve(spark, tables_dir):
+    return seg.silhouette_curve(customer_features(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- factor models
+
+def biased_factorization(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, fac.biased_factorization)
+
+
+def nonnegative_factorization(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, fac.nonnegative_factorization)
+
+
+def svd_plus_plus(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, fac.svd_plus_plus)
+
+
+def co_clustering(spark, tables_dir):
+    return _score_unseen(spark, tables_dir, fac.co_clustering)
+
+
+ALL_MODELS = {
+    **ev.DETERMINISTIC,
+    "normal_predictor": pr.normal_predictor,
+    "biased_factorization": fac.biased_factorization,
+    "nonnegative_factorization": fac.nonnegative_factorization,
+    "svd_plus_plus": fac.svd_plus_plus,
+    "co_clustering": fac.co_clustering,
+}
+
+
+def model_leaderboard(spark, tables_dir):
+    """All eleven models ranked per segment by mean 3-fold RMSE."""
+    folded = rt.fold_assignment(io.ratings_table(spark, tables_dir))
+    return ev.model_leaderboard(ev.cross_validated_rmse(folded, ALL_MODELS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import interactions as inter
 from cartwise.operators import ratings as rt
-from cartwise.session import work_path
+from cartwise.session import cut_lineage, work_path
 from cartwise.sources import exports
 from cartwise.sources.tables import read_table
 
@@ -54,3 +54,9 @@ def active(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartile ratings of active pairs (rating may be null)."""
     return rt.quartile_ratings(active(spark, tables_dir))
+
+
+def ratings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartile ratings materialised once in the checkpoint folder, for jobs
+    that read them many times (model fits, splits, candidates)."""
+    return cut_lineage(ratings(spark, tables_dir))

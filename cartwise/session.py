@@ -71,3 +71,20 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df, previous=None):
+    """Persist ``df`` (memory, spilling to disk) and compute it now.
+
+    Iterative jobs call this once per epoch so that the next epoch reads the
+    stored result instead of replaying the whole chain; lineage is still cut
+    with ``cut_lineage`` every few epochs, so a lost executor replays only a
+    short stretch.  ``previous`` is released once the new result exists.
+    """
+    from pyspark import StorageLevel
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    for old in (previous or []):
+        if old is not None:
+            old.unpersist()
+    return df
