@@ -133,7 +133,7 @@ def slope_one(train: DataFrame, pairs: DataFrame, keys=("segment",)) -> DataFram
 
 
 def _assemble(pairs: DataFrame, train: DataFrame, keys, extra: DataFrame | None, known,
-              impossible_when_known=F.lit(False)) -> DataFrame:
+              impossible_when_known=None) -> DataFrame:
     """Common fallbacks: mu for unknown items or customers (impossible)."""
     mu = group_means(train, keys)
     cu = customer_means(train, keys)
@@ -142,6 +142,8 @@ def _assemble(pairs: DataFrame, train: DataFrame, keys, extra: DataFrame | None,
          .join(ni, keys + ["item"], "left"))
     if extra is not None:
         p = p.join(extra, keys + ["customer_id", "item"], "left")
+    if impossible_when_known is None:
+        impossible_when_known = F.lit(False)
     unknown = F.col("n_i").isNull() | F.col("n_u").isNull()
     est = p.withColumn("estimate", F.when(unknown, F.col("mu")).otherwise(known)) \
            .withColumn("was_impossible", F.when(unknown, F.lit(True)).otherwise(impossible_when_known))

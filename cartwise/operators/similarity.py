@@ -48,8 +48,10 @@ def _dense(pdf: pd.DataFrame, users, items_index):
     u_pos = {u: n for n, u in enumerate(users)}
     R = np.zeros((len(users), len(items_index)))
     M = np.zeros_like(R)
-    rows = pdf["customer_id"].map(u_pos).to_numpy()
-    cols = pdf["item"].map(items_index).to_numpy()
+    if len(pdf) == 0:
+        return R, M
+    rows = pdf["customer_id"].map(u_pos).to_numpy(dtype=np.int64)
+    cols = pdf["item"].map(items_index).to_numpy(dtype=np.int64)
     R[rows, cols] = pdf["rating"].to_numpy(dtype=float)
     M[rows, cols] = 1.0
     return R, M

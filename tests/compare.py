@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = ("bill_lines", "legacy_bill_lines", "card_clusters")
 
 
-def data_dir(scale: str) -> str:
+def data_dir(scale: str) -> str:  # folder of one scale below TEST_DATA_DIR
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
