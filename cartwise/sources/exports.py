@@ -53,20 +53,22 @@ def deduplicate_lines(lines: DataFrame) -> DataFrame:
     earliest-loaded copy wins (then the smallest file, then row); this drops
     both rows pasted twice and lines re-exported in later files.  Lines
     without a bill number are keyed by their ``(export_file, row_no)``, so
-    only exact copies collapse.  The minimum of a struct compares fields in
-    order, which is exactly the tie-break wanted; it aggregates partially
-    before the shuffle, so heavily repeated keys do not pile up.
+    only exact copies collapse.  A struct compares its fields in order, which
+    is exactly the tie-break wanted; the aggregation is partial before the
+    shuffle, so heavily repeated keys do not pile up.
     """
     has_bill = F.col("bill_id").isNotNull()
-    ordered = ["loaded_at", "export_file", "row_no"]
-    rest = [c for c in SALES_COLUMNS if c not in ordered]
+    # One min_by per column (rather than the minimum of one wide struct) lets
+    # the optimizer drop the columns a downstream job never reads, so the
+    # scan and the shuffle carry only what is used.
+    order = F.struct("loaded_at", "export_file", "row_no")
     best = (lines
             .groupBy(F.col("bill_id").alias("_k_bill"),
                      F.when(has_bill, F.col("line_seq")).alias("_k_seq"),
                      F.when(~has_bill, F.col("export_file")).alias("_k_file"),
                      F.when(~has_bill, F.col("row_no")).alias("_k_row"))
-            .agg(F.min(F.struct(*ordered, *rest)).alias("_line")))
-    return best.select(*[F.col(f"_line.{c}").alias(c) for c in SALES_COLUMNS])
+            .agg(*[F.min_by(F.col(c), order).alias(c) for c in SALES_COLUMNS]))
+    return best.select(*SALES_COLUMNS)
 
 
 def clean_sales_lines(bill_lines: DataFrame) -> DataFrame:
