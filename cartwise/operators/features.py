@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cartwise.functions.quantiles import exact_percentiles
+
 # Upper bound on the distinct category values gathered on the driver to
 # name map keys; the product catalogue is a fixed list far below it.
 MAX_CATEGORY_VALUES = 100_000
@@ -34,11 +36,17 @@ def mean_monthly_frequency(monthly: DataFrame) -> DataFrame:
 
 
 def card_spend_stats(sales: DataFrame) -> DataFrame:
-    """Mean and exact median line amount per card, returns included."""
+    """Mean and exact median line amount per card, returns included.
+
+    The median goes through ``exact_percentiles`` because one card (the
+    walk-in house card) holds a large share of all lines.
+    """
     rows = sales.filter(F.col("customer_id").isNotNull())
     g = F.col("gross").cast("double")
-    return (rows.groupBy("customer_id")
-            .agg(F.avg(g).alias("gross_mean"), F.median(g).alias("gross_median")))
+    means = rows.groupBy("customer_id").agg(F.avg(g).alias("gross_mean"))
+    medians = exact_percentiles(rows, ["customer_id"], "gross", [0.5])
+    return means.join(medians.select("customer_id", F.col("p0").alias("gross_median")),
+                      "customer_id")
 
 
 def monthly_brick_totals(sales: DataFrame) -> DataFrame:
