@@ -1,21 +1,47 @@
 -- uses: frequent_itemsets
-WITH splits AS (
-    SELECT z.segment, z.items, z.n AS n_ac, z.n_baskets, m.mask
-    FROM frequent_itemsets z, range(1, CAST((1 << z.size) - 1 AS BIGINT)) AS m(mask)
+-- Each class gets an integer code (in code-point order), so an itemset of up
+-- to four classes has a BIGINT key: code of its j-th item shifted by 15*j.
+-- Lift is symmetric, so each unordered split is tested once (last item on the
+-- consequent side) and kept splits are emitted in both directions.
+WITH codes AS (
+    SELECT item, CAST(row_number() OVER (ORDER BY item) AS BIGINT) AS code
+    FROM (SELECT DISTINCT unnest(items) AS item FROM frequent_itemsets)
+), numbered AS (
+    SELECT row_number() OVER () AS id, * FROM frequent_itemsets
+), elements AS (
+    SELECT id, unnest(items) AS item, unnest(range(0, size)) AS pos FROM numbered
+), coded AS (
+    SELECT e.id, list(c.code ORDER BY e.pos) AS cl, sum(c.code << (15 * e.pos)) AS k
+    FROM elements e JOIN codes c USING (item)
+    GROUP BY e.id
+), sets AS (
+    SELECT z.segment, z.items, z.size, z.n, z.n_baskets, c.cl, CAST(c.k AS BIGINT) AS k
+    FROM numbered z JOIN coded c USING (id)
+), splits AS (
+    SELECT z.segment, z.n AS n_ac, z.n_baskets,
+           list_sum(list_transform(list_filter(z.cl, lambda x, i: ((m.mask >> (i - 1)) & 1) = 1),
+                                   lambda x, j: x << (15 * (j - 1)))) AS ka,
+           list_sum(list_transform(list_filter(z.cl, lambda x, i: ((m.mask >> (i - 1)) & 1) = 0),
+                                   lambda x, j: x << (15 * (j - 1)))) AS kc
+    FROM sets z, range(1, CAST(1 << (z.size - 1) AS BIGINT)) AS m(mask)
     WHERE z.size >= 2
-), sides AS (
-    SELECT segment, n_ac, n_baskets,
-           list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
-           list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequent
-    FROM splits
+), kept AS (
+    SELECT s.segment, s.n_ac, s.n_baskets, a.items AS side_a, a.n AS n_sa,
+           c.items AS side_c, c.n AS n_sc
+    FROM splits s
+    JOIN sets a ON a.segment = s.segment AND a.k = s.ka
+    JOIN sets c ON c.segment = s.segment AND c.k = s.kc
+    WHERE s.n_ac * s.n_baskets >= 5 * a.n * c.n
+), directed AS (
+    SELECT segment, side_a AS antecedent, side_c AS consequent, n_ac, n_sa AS n_a, n_sc AS n_c,
+           n_baskets FROM kept
+    UNION ALL
+    SELECT segment, side_c, side_a, n_ac, n_sc, n_sa, n_baskets FROM kept
 )
-SELECT s.segment, s.antecedent, s.consequent, s.n_ac, a.n AS n_a, c.n AS n_c, s.n_baskets,
-       s.n_ac / s.n_baskets AS support, s.n_ac / a.n AS confidence,
-       s.n_ac * s.n_baskets / (a.n * c.n) AS lift,
-       s.n_ac / s.n_baskets - (a.n / s.n_baskets) * (c.n / s.n_baskets) AS leverage,
-       CASE WHEN s.n_ac = a.n THEN 'Infinity'::DOUBLE
-            ELSE (1 - c.n / s.n_baskets) / (1 - s.n_ac / a.n) END AS conviction
-FROM sides s
-JOIN frequent_itemsets a ON a.segment = s.segment AND a.items = s.antecedent
-JOIN frequent_itemsets c ON c.segment = s.segment AND c.items = s.consequent
-WHERE s.n_ac * s.n_baskets >= 5 * a.n * c.n
+SELECT segment, antecedent, consequent, n_ac, n_a, n_c, n_baskets,
+       n_ac / n_baskets AS support, n_ac / n_a AS confidence,
+       n_ac * n_baskets / (n_a * n_c) AS lift,
+       n_ac / n_baskets - (n_a / n_baskets) * (n_c / n_baskets) AS leverage,
+       CASE WHEN n_ac = n_a THEN 'Infinity'::DOUBLE
+            ELSE (1 - n_c / n_baskets) / (1 - n_ac / n_a) END AS conviction
+FROM directed

@@ -1,4 +1,5 @@
 -- uses: segment_interactions, purchased_sets, frequent_itemsets, association_rules, pruned_rules
+-- small inputs only: every rule is tested against every basket of its segment.
 WITH fired AS (
     SELECT p.customer_id, p.segment, r.consequent
     FROM purchased_sets p JOIN pruned_rules r

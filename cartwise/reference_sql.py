@@ -5,7 +5,10 @@ the module that computes it).  The SQL reads the input tables as views named
 ``bill_lines``, ``legacy_bill_lines`` and ``card_clusters`` and is written
 for DuckDB; the test suite runs it on small tables and compares.  A file may
 name other statements it builds on in a first line ``-- uses: a, b``; they
-are prepended as common table expressions by ``compose``.
+are prepended as common table expressions by ``compose``.  A statement
+whose header has a line starting ``-- small inputs only`` states the result
+plainly but too expensively for full tables; ``composed`` leaves it out and
+tests run it on built inputs through ``body``.
 """
 
 from __future__ import annotations
@@ -49,6 +52,20 @@ def compose(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+def body(name: str) -> str:
+    """The statement alone; the statements it uses must exist as views."""
+    return _body(available()[name])
+
+
+def small_inputs_only(name: str) -> bool:
+    header = []
+    for line in available()[name].strip().splitlines():
+        if not line.lstrip().startswith("--"):
+            break
+        header.append(line.strip())
+    return any(h.startswith("-- small inputs only") for h in header)
+
+
 def _body(text: str) -> str:
     """The statement without its leading comment lines."""
     lines = text.strip().splitlines()
@@ -58,4 +75,5 @@ def _body(text: str) -> str:
 
 
 def composed() -> dict[str, str]:
-    return {n: compose(n) for n in available()}
+    """Self-contained statements of every job that full tables can afford."""
+    return {n: compose(n) for n in available() if not small_inputs_only(n)}

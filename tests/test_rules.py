@@ -114,3 +114,28 @@ def test_no_recommendation_is_a_past_purchase(spark, data_root):
     recs = catalog.rule_recommendations(spark, tables)
     bought = catalog.segment_interactions(spark, tables).filter(F.col("freq") > 0)
     assert recs.join(bought, ["customer_id", "item"]).count() == 0
+
+
+def test_recommendations_match_reference_sql_on_built_baskets(spark):
+    import duckdb
+
+    from cartwise import reference_sql
+    from tests.compare import assert_same_rows
+    b0 = tiny_baskets()
+    b1 = {100 + k: list(v) for k, v in {1: "PQR", 2: "PQR", 3: "PQ", 4: "QRS", 5: "S", 6: ""}.items()}
+    b1.update({110 + c: ["T"] for c in range(12)})
+    baskets = baskets_df(spark, b0, 0).unionByName(baskets_df(spark, b1, 1))
+    inter = interactions_of(spark, b0, 0).unionByName(interactions_of(spark, b1, 1))
+    mining = rules.mine_itemsets(baskets)
+    pruned = rules.pruned_rules(rules.association_rules(mining.itemsets))
+    got = rules.rule_recommendations(inter, baskets).toPandas()
+    con = duckdb.connect()
+    for name, df in (("purchased_sets", baskets), ("segment_interactions", inter),
+                     ("frequent_itemsets", mining.itemsets), ("pruned_rules", pruned)):
+        con.register(name, df.toPandas())
+    want = con.sql(reference_sql.body("rule_recommendations")).df()
+    assert len(want) > 0
+    assert_same_rows(got, want, list(want.columns))
+    rules_want = con.sql(reference_sql.body("association_rules")).df()
+    rules_got = rules.association_rules(mining.itemsets).toPandas()
+    assert_same_rows(rules_got, rules_want, list(rules_want.columns))
