@@ -265,7 +265,7 @@ def top_rules(spark, tables_dir):
 
 def match_rules(spark, tables_dir):
     mining = rules.mine_itemsets(_baskets(spark, tables_dir))
-    return rules.match_rules(mining.occurrences,
+    return rules.match_rules(mining,
                              rules.pruned_rules(rules.association_rules(mining.itemsets)))
 
 
