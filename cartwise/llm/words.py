@@ -30,12 +30,14 @@ _BYTE_VALUES = np.random.default_rng(20).integers(1, 2 ** 63, 256, dtype=np.uint
 @dataclass
 class Words:
     """The words of a block of rows: word ``i`` is ``data[start[i]:end[i]]``,
-    row ``r`` holds the words ``first[r]`` to ``first[r + 1]``."""
+    row ``r`` holds the words ``first[r]`` to ``first[r + 1]`` and the bytes
+    ``offset[r]`` to ``offset[r + 1]``."""
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    offset: np.ndarray
     hash: np.ndarray
 
 
@@ -84,7 +86,7 @@ def find_words(texts: pa.Array, kind: np.ndarray = SPACED, lower: bool = False)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
     hashed = mix((total[end] - total[start]) * down[start])
-    return Words(data, start, end, np.searchsorted(start, rows), hashed)
+    return Words(data, start, end, np.searchsorted(start, rows), rows, hashed)
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
