@@ -39,6 +39,12 @@ class Words:
     first: np.ndarray
     offset: np.ndarray
     hash: np.ndarray
+    sums: np.ndarray
+
+    def stems(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of each word; of a shorter one, its own."""
+        end = np.minimum(self.start + size, self.end)
+        return mix((self.sums[end] - self.sums[self.start]) * _power_table(0)[1][self.start])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,7 +92,7 @@ def find_words(texts: pa.Array, kind: np.ndarray = SPACED, lower: bool = False)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
     hashed = mix((total[end] - total[start]) * down[start])
-    return Words(data, start, end, np.searchsorted(start, rows), rows, hashed)
+    return Words(data, start, end, np.searchsorted(start, rows), rows, hashed, total)
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
