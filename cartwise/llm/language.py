@@ -51,6 +51,8 @@ class LanguageModel:
         return keys[at] == hashes, votes[at]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        if not self.names:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         names, scores = [], []
         for begin, end, words in word_blocks(texts, ALPHANUMERIC, lower=True):
             distinct, where, which = np.unique(words.hash, return_index=True, return_inverse=True)
@@ -77,7 +79,7 @@ class LanguageModel:
             plain = np.diff(ascii_letters[words.offset]) > 0
             for row in range(end - begin):
                 text = None if plain[row] else texts[begin + row].as_py()
-                if not self.names or not (plain[row] or any(c.isalpha() for c in text or "")):
+                if not (plain[row] or any(c.isalpha() for c in text or "")):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                 else:

@@ -75,6 +75,6 @@ def test_odd_rows(spark, odd):
     assert [r.lang_pred for r in named.orderBy("doc_id", "text").collect()][1:] == ["und"] * 4
     scored = masked_lm.score_likelihood(odd, masked_lm.train_masked_model(odd, 1))
     assert [r.n_words for r in scored.orderBy("doc_id").collect()] == [2, 0, 0, 2, 2]
-    for empty in (toxicity.score_toxicity(odd.filter("false"), model),
-                  masked_lm.score_likelihood(odd, masked_lm.train_masked_model(odd.filter("false"), 1))):
-        assert empty.count() in (0, 5)
+    assert toxicity.score_toxicity(odd.filter("false"), model).count() == 0
+    untrained = masked_lm.train_masked_model(odd.filter("false"), 1)
+    assert masked_lm.score_likelihood(odd, untrained).count() == 5
