@@ -9,6 +9,9 @@ one holds the same shingles in both, and its hash is a common signature.
 * Small sets would have segments of one shingle or none.  In their bands fewer,
   larger segments are cheaper: each also emits its one-deletion neighbourhood
   (its hash without one shingle), and so tolerates one difference.
+* A set emits somewhat more segments than H + 1 and may in return ignore the
+  most frequent signatures it has: passages that many documents share cost
+  little, and no link is lost.
 * Empty segments say nothing.  Sets that need them to reach H + 1 ("sparse"
   ones) emit them too; two similar sets of which one isn't sparse meet in
   another segment.
@@ -36,6 +39,8 @@ from cartwise.llm.words import SPACED, mix, sequences, word_blocks
 SHINGLE = 5
 SIMILARITY = 80          # per cent of the union
 DELETION_BELOW = 32      # bands of smaller sets use one-deletion neighbourhoods
+HUB_ROUNDS = 3           # at most; what they leave is compared pair by pair
+BLOCK = 500              # classes of one signature that are compared at a time
 GROUPS = 128             # counts in the outline of a set
 SIGNATURE = {"signature": "long", "class": "long"}
 
@@ -62,9 +67,11 @@ def _band(number: int, percent: int) -> tuple[int, bool, np.ndarray]:
     return segments, False, emitted
 
 
-def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures (uint64) of one set of hashed shingles."""
-    size, out = len(shingles), []
+def _signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Signatures (uint64) of one set of hashed shingles, and how many of them it
+    can do without in its even and in its odd band.  The lowest bit of a signature
+    tells whether its band is odd."""
+    size, out, spare = len(shingles), [], [0, 0]
     own = size.bit_length() - 1
     smallest = -(-size * percent // 100)
     for number in range(smallest.bit_length() - 1, own + 1):
@@ -82,14 +89,17 @@ def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         # Is every possible partner's need met by segments that say something?
         reach = np.cumsum(np.minimum(held, 2 if deletions else 1))
         partner = np.arange(low, high + 1)
-        sparse = (reach[emitted[partner - (1 << number)] - 1]
-                  <= _differences(partner, percent)).any()
+        margin = int((reach[emitted[partner - (1 << number)] - 1]
+                      - _differences(partner, percent)).min()) - 1
+        sparse = margin < 0
+        spare[number % 2] = 0 if deletions else max(margin, 0)
+        odd = np.uint64(number % 2)
         whole = np.ones(count, bool) if sparse else held > 0
-        out.append(mix(total[whole] + place[whole]))
+        out.append(mix(total[whole] + place[whole]) & ~np.uint64(1) | odd)
         if deletions:
             use = np.ones(len(value), bool) if sparse else held[segment] > 1
-            out.append(mix((total[segment] - value + place[segment])[use]))
-    return np.unique(np.concatenate(out))
+            out.append(mix((total[segment] - value + place[segment])[use]) & ~np.uint64(1) | odd)
+    return np.unique(np.concatenate(out)), spare
 
 
 def shingle_sets(texts: pa.Array, length: int):
@@ -110,21 +120,25 @@ def _class_of(shingles: np.ndarray) -> int:
                              + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _describe(length: int):
-    """Task function: size, class and outline (shingles by 128 groups) of sets."""
+def _describe(length: int, percent: int):
+    """Task function: size, class, outline (shingles by 128 groups) and spare
+    signatures of sets."""
     def run(batches):
         for batch in batches:
             size = np.zeros(batch.num_rows, np.int64)
             name = [None] * batch.num_rows
             outline = [None] * batch.num_rows
+            spare = np.zeros((batch.num_rows, 2), np.int32)
             for row, shingles in shingle_sets(batch["text"], length):
                 size[row], name[row] = len(shingles), _class_of(shingles)
                 counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64),
                                      minlength=GROUPS)
                 outline[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
+                spare[row] = _signatures(shingles, percent)[1]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(size), pa.array(name, pa.int64()),
-                 pa.array(outline, pa.binary())], ["doc_id", "n_shingles", "class", "outline"])
+                 pa.array(outline, pa.binary()), pa.array(spare[:, 0]), pa.array(spare[:, 1])],
+                ["doc_id", "n_shingles", "class", "outline", "spare_even", "spare_odd"])
     return run
 
 
@@ -136,7 +150,7 @@ def _sign(length: int, percent: int, buckets: int):
             for _, shingles in shingle_sets(batch["text"], length):
                 name = _class_of(shingles)
                 if name not in found:
-                    found[name] = _signatures(shingles, percent)
+                    found[name] = _signatures(shingles, percent)[0]
             if found:
                 names = np.repeat(np.array(list(found), np.int64), [len(x) for x in found.values()])
                 signature = np.concatenate(list(found.values())).view(np.int64)
@@ -164,18 +178,80 @@ def _verify(length: int, percent: int):
     return run
 
 
-def _similar_outlines(percent: int):
-    """Column test: the outlines don't rule out that two sets are similar."""
-    @F.pandas_udf("boolean")
-    def test(a, b, size_a, size_b):
-        import pandas as pd
-        if not len(a):
-            return pd.Series([], dtype=bool)
-        one = np.frombuffer(b"".join(a), np.uint8).reshape(-1, GROUPS).astype(np.int16)
-        two = np.frombuffer(b"".join(b), np.uint8).reshape(-1, GROUPS).astype(np.int16)
-        apart = np.abs(one - two).sum(axis=1)
-        return pd.Series(apart * (100 + percent) <= (100 - percent) * (size_a + size_b))
-    return test
+def _may_be_similar(one, two, size_one, size_two, percent: int) -> np.ndarray:
+    """Do sizes and outlines leave it open whether sets are similar?  Two sets
+    differ at least as much as their outlines do."""
+    apart = np.abs(one - two).sum(axis=-1)
+    return ((apart * (100 + percent) <= (100 - percent) * (size_one + size_two))
+            & (np.minimum(size_one, size_two) * 100 >= np.maximum(size_one, size_two) * percent))
+
+
+def _outlines(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int16)
+
+
+def _close_to_hub(percent: int):
+    """Task function: pairs of a class and a hub that may be similar."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                open_pairs = _may_be_similar(
+                    _outlines(batch["outline"]), _outlines(batch["hub_outline"]),
+                    batch["size"].to_numpy(), batch["hub_size"].to_numpy(), percent)
+                yield batch.select(["class", "hub"]).filter(pa.array(open_pairs))
+    return run
+
+
+def _close_within(percent: int):
+    """Task function: pairs that may be similar among classes with a common
+    signature that aren't in one component yet.  A large group comes in blocks,
+    every two of which meet once."""
+    def run(batches):
+        for batch in batches:
+            out = [np.empty((0, 2), np.int64)]
+            for row in range(batch.num_rows):
+                group = batch["members"][row].values
+                name, label, size, block = (group.field(c).to_numpy()
+                                            for c in ("class", "label", "size", "block"))
+                outline = _outlines(group.field("outline"))
+                crossing = batch["one"][row].as_py() != batch["two"][row].as_py()
+                for i in range(len(name) - 1):
+                    rest = np.flatnonzero(label[i + 1:] != label[i]) + i + 1
+                    if crossing:
+                        rest = rest[block[rest] != block[i]]
+                    if len(rest):
+                        rest = rest[_may_be_similar(outline[rest], outline[i], size[rest], size[i],
+                                                    percent)]
+                        out.append(np.column_stack([np.maximum(name[rest], name[i]),
+                                                    np.minimum(name[rest], name[i])]))
+            pairs = np.unique(np.concatenate(out), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
+                                             ["class", "hub"])
+    return run
+
+
+def _without_frequent(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Leave out the most frequent signatures of each class, as many as it can
+    spare.  All classes rank signatures alike, so two similar ones still have the
+    rarest of their common signatures."""
+    shared = shared.distinct()
+    count = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    odd = F.col("signature").bitwiseAND(F.lit(1))
+    order = Window.partitionBy("class", odd).orderBy(F.desc("n"), F.desc("signature"))
+    spare = F.when(odd == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))
+    ranked = (shared.join(count, "signature")
+              .join(classes.select("class", "spare_even", "spare_odd"), "class")
+              .withColumn("rank", F.row_number().over(order)))
+    return tables.stored(ranked.filter(F.col("rank") > spare).select("signature", "class", "n"),
+                         "rare-signatures")
+
+
+def _labelled(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add ``label``, the component of each class so far (at first, itself)."""
+    if labels is None:
+        return shared.withColumn("label", F.col("class"))
+    return shared.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
+        "label", F.coalesce("component", "class")).drop("component")
 
 
 def link_similar(documents: DataFrame, length: int = SHINGLE,
@@ -189,58 +265,74 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
     doc_id that links lead to.  Null, empty and blank texts have no shingles
     and link with nothing.  Rows that repeat an id stay and get its component.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = tables.stored(
-        texts.mapInArrow(_describe(length), "doc_id long, n_shingles long, class long, "
-                                            "outline binary"), "shingle-sets")
+    sets = tables.stored(texts.mapInArrow(
+        _describe(length, percent), "doc_id long, n_shingles long, class long, outline binary, "
+                                    "spare_even int, spare_odd int"), "shingle-sets")
     classes = tables.stored(
         sets.filter("class is not null").groupBy("class").agg(
             F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"),
-            F.min("outline").alias("outline")), "classes")
+            F.min("outline").alias("outline"), F.min("spare_even").alias("spare_even"),
+            F.min("spare_odd").alias("spare_odd")), "classes")
     signed = texts.filter("text is not null").mapInArrow(
-        _sign(length, percent, bucket_count(spark)), packed_schema(SIGNATURE))
-    shared = tables.stored(shared_rows(signed, "signature", SIGNATURE, member="class"),
-                           "signatures")
-
-    # Texts of the classes that share a signature, one each.
-    members = shared.select("class").distinct().join(classes, "class")
-    bodies = tables.stored(
-        members.select("class", "doc_id").join(texts, "doc_id").select("class", "text")
-        .dropDuplicates(["class"]), "candidate-texts")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        mine = classes.select("class", F.col("size"), "outline")
-        other = classes.select(F.col("class").alias("hub"), F.col("size").alias("hub_size"),
-                               F.col("outline").alias("hub_outline"))
-        close = pairs.join(mine, "class").join(other, "hub").filter(
-            (F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)
-            & _similar_outlines(percent)("outline", "hub_outline", "size", "hub_size")
-        ).select("class", "hub")
+        _sign(length, percent, bucket_count(documents.sparkSession)), packed_schema(SIGNATURE))
+    shared = _without_frequent(tables.stored(
+        shared_rows(signed, "signature", SIGNATURE, member="class"), "signatures"), classes)
+
+    def verified(close: DataFrame) -> DataFrame:
+        close = tables.stored(close, "close-pairs")
+        # One text of each class that is still in question
+        wanted = tables.stored(close.select("class").union(close.select("hub")).distinct()
+                               .join(classes, "class").select("class", "doc_id"), "wanted")
+        bodies = tables.stored(texts.join(wanted, "doc_id").select("class", "text")
+                               .dropDuplicates(["class"]), "texts")
         return close.join(bodies, "class").join(
             bodies.select(F.col("class").alias("hub"), F.col("text").alias("hub_text")), "hub"
         ).select("class", "hub", "text", "hub_text").mapInArrow(
             _verify(length, percent), "class long, hub long")
 
-    # First, each class meets the hub with which it shares most signatures.  A
-    # sixteenth of the signatures is enough to choose it; all count below.
-    some = shared.filter("signature % 16 = 0").distinct()
-    hubs = some.groupBy("signature").agg(F.min("class").alias("hub"))
-    star = (some.join(hubs, "signature").filter("class != hub").groupBy("class", "hub")
-            .agg(F.count("*").alias("n")).groupBy("class")
-            .agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")))
-    links = tables.stored(verified(star), "links")
-    labels = connected_components(links, "class", "hub")
+    # First, each class meets hubs of other components.  The best hub of a group of
+    # copies is its most typical text, the one whose signatures are most frequent;
+    # chance varies the choice from the second round on.  A quarter of the
+    # signatures is enough to choose hubs; all count below.
+    typical = shared.groupBy("class").agg(F.sum("n").alias("typical"))
+    some = tables.stored(shared.filter("signature % 8 in (0, 1)").join(typical, "class"),
+                         "hub-signatures").drop("n")
+    shared = shared.drop("n")
+    outlines = classes.select("class", "size", "outline")
+    links = labels = None
+    for turn in range(HUB_ROUNDS):
+        chance = F.pmod(F.xxhash64(F.lit(turn), "class"), F.lit(1000)) if turn else F.lit(1)
+        labelled = _labelled(some, labels)
+        hubs = labelled.groupBy("signature").agg(F.max(F.struct(
+            (F.col("typical") * chance).alias("rank"), F.col("class").alias("hub"),
+            F.col("label").alias("hub_label"))).alias("h")).select("signature", "h.*")
+        star = (labelled.join(hubs, "signature").filter("label != hub_label")
+                .groupBy("class", "hub").agg(F.count("*").alias("n")).groupBy("class")
+                .agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")))
+        other = outlines.toDF("hub", "hub_size", "hub_outline")
+        close = star.join(outlines, "class").join(other, "hub").mapInArrow(
+            _close_to_hub(percent), "class long, hub long")
+        found = tables.stored(verified(close), "links")
+        if links is not None and found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        labels = connected_components(links, "class", "hub")
 
     # Then, all pairs that share a signature but not yet a component.
-    labelled = shared.distinct().join(labels.withColumnRenamed("node", "class"), "class", "left") \
-        .withColumn("label", F.coalesce("component", "class")).drop("component")
-    open_signatures = labelled.groupBy("signature").agg(
-        (F.min("label") != F.max("label")).alias("open")).filter("open").select("signature")
-    rest = tables.stored(labelled.join(open_signatures, "signature"), "open-signatures")
-    other = rest.select("signature", F.col("class").alias("hub"), F.col("label").alias("hub_label"))
-    pairs = rest.join(other, "signature").filter("class > hub and label != hub_label") \
-        .select("class", "hub").distinct()
+    labelled = _labelled(shared, labels)
+    still_open = labelled.groupBy("signature").agg(
+        (F.min("label") != F.max("label")).alias("open"),
+        F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("open").drop("open")
+    member = F.struct("class", "label", "size", "block", "outline")
+    groups = (labelled.join(still_open, "signature").join(outlines, "class")
+              .withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .groupBy("signature", F.least("block", "other").alias("one"),
+                       F.greatest("block", "other").alias("two"))
+              .agg(F.collect_list(member).alias("members")))
+    pairs = groups.select("one", "two", "members").mapInArrow(
+        _close_within(percent), "class long, hub long").distinct()
     links = tables.stored(links.unionByName(verified(pairs)), "links")
     labels = connected_components(links, "class", "hub")
 

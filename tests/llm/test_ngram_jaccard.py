@@ -71,7 +71,11 @@ def test_similar_sets_share_a_signature(size):
         # the largest change that keeps the intersection at 80 % of the union
         new = max(0, (100 * (size - lost) // 80) - size)
         two = np.r_[one[lost:], rng.integers(0, 2 ** 63, new, dtype=np.uint64)]
-        assert len(np.intersect1d(_signatures(np.unique(one), 80), _signatures(np.unique(two), 80)))
+        (mine, spare), (other, spare_2) = (_signatures(np.unique(x), 80) for x in (one, two))
+        both = np.intersect1d(mine, other)
+        odd = both % np.uint64(2) == 1
+        assert any(n > max(a, b) for n, a, b in zip((np.sum(~odd), np.sum(odd)), spare, spare_2,
+                                                    strict=True))
 
 
 def test_keeps_one_document_of_each_group(spark):
