@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 # Texts are worked through in blocks of about this many bytes, which keeps the
 # arrays of a block in the CPU's cache and a task's memory bounded.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _bytes = np.arange(256)
 # Words between white space: [^\x20\x09-\x0D]+
