@@ -63,9 +63,13 @@ def parse_card_text(text: Column) -> Column:
     """
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
     digits = F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))
-    exact = t.try_cast("decimal(38,6)")
-    scientific = F.when(t.rlike(SCIENTIFIC_PATTERN) & (exact == F.floor(exact)),
-                        exact.try_cast("bigint"))
+    # Whole: the exponent makes up for the decimals, or takes away zeros only.
+    exponent = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int")
+    decimals = F.length(F.regexp_extract(t, r"\.([0-9]*?)0*[eE]", 1))
+    zeros = F.length(F.regexp_extract(t, r"^[0-9]*?(0*)(\.0*)?[eE]", 1))
+    whole = (decimals - zeros <= exponent) | t.rlike(r"^0+(\.0*)?[eE]")
+    scientific = F.when(t.rlike(SCIENTIFIC_PATTERN) & whole,
+                        t.try_cast("decimal(38,0)").try_cast("bigint"))
     return F.coalesce(digits, scientific)
 
 

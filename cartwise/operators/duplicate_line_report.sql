@@ -3,10 +3,10 @@ WITH rows AS (
     SELECT * FROM bill_lines WHERE calendar_month IS DISTINCT FROM 'Result'
 ), flagged AS (
     SELECT r.export_file, r.row_no,
-           r.bill_number IS NOT NULL AND EXISTS (
+           EXISTS (
                SELECT 1 FROM rows e
                WHERE e.bill_number = r.bill_number
-                 AND e.line_seq IS NOT DISTINCT FROM r.line_seq
+                 AND e.line_seq = r.line_seq
                  AND e.export_file <> r.export_file
                  AND (e.loaded_at, e.export_file, e.row_no) < (r.loaded_at, r.export_file, r.row_no)
            ) AS reexported

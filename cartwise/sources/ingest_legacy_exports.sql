@@ -18,8 +18,11 @@ SELECT source_file AS export_file, row_no, calendar_month, day AS billing_date,
        bill_number AS bill_id, line_seq,
        CASE WHEN regexp_full_match(card, '[0-9]+') THEN TRY_CAST(card AS BIGINT)
             WHEN regexp_full_match(card, '[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+')
-                 AND TRY_CAST(card AS DECIMAL(38, 6)) = floor(TRY_CAST(card AS DECIMAL(38, 6)))
-                 THEN TRY_CAST(TRY_CAST(card AS DECIMAL(38, 6)) AS BIGINT) END AS customer_id,
+                 AND (length(regexp_extract(card, '\.([0-9]*?)0*[eE]', 1))
+                      - length(regexp_extract(card, '^[0-9]*?(0*)(\.0*)?[eE]', 1))
+                      <= TRY_CAST(regexp_extract(card, '[eE]([+-]?[0-9]+)$', 1) AS INTEGER)
+                      OR regexp_matches(card, '^0+(\.0*)?[eE]'))
+                 THEN TRY_CAST(TRY_CAST(card AS DECIMAL(38, 0)) AS BIGINT) END AS customer_id,
        plant, brick, class_name AS item, CAST(NULL AS VARCHAR) AS family,
        material_name AS material,
        CAST(sales_qty AS DECIMAL(18, 3)) AS qty, CAST(gross_sales AS DECIMAL(18, 2)) AS gross,
