@@ -42,7 +42,7 @@ DELETION_BELOW = 32      # bands of smaller sets use one-deletion neighbourhoods
 HUB_ROUNDS = 3           # at most; what they leave is compared pair by pair
 BLOCK = 500              # classes of one signature that are compared at a time
 GROUPS = 128             # counts in the outline of a set
-SIGNATURE = {"signature": "long", "class": "long"}
+SIGNATURE = {"signature": "long", "class": "long", "spare": "byte"}
 
 
 def _differences(size, percent: int):
@@ -51,31 +51,44 @@ def _differences(size, percent: int):
     return size * (100 - percent) // percent
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for short arrays much faster than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 @lru_cache(maxsize=None)
-def _band(number: int, percent: int) -> tuple[int, bool, np.ndarray]:
+def _band(number: int, percent: int) -> tuple[int, bool, np.ndarray, np.ndarray, np.ndarray]:
     """Band of sizes [2^number, 2^(number + 1)): number of segments, whether they
-    have deletion neighbourhoods, and how many of them each size emits."""
+    have deletion neighbourhoods, for each size how many of them it emits and in how
+    many shingles it may differ, and for each segment a hash of its place."""
     size = np.arange(1 << number, 2 << number)
     needed = _differences(size, percent) + 1
     if size[-1] < DELETION_BELOW:
         emitted = -(-needed // 2) + (needed > 1)
-        return int(emitted[-1]), True, emitted
+        return int(emitted[-1]), True, emitted, needed - 1, _places(number, emitted[-1])
     segments = int(needed[-1] * 1.05 + np.sqrt(needed[-1])) + 1
     filled = 1 - np.exp(-size / segments)
     emitted = np.ceil(needed / filled + np.sqrt(needed)).astype(np.int64)
     emitted = np.minimum(np.maximum.accumulate(emitted), segments)
-    return segments, False, emitted
+    return segments, False, emitted, needed - 1, _places(number, segments)
+
 
+def _places(number: int, segments: int) -> np.ndarray:
+    return mix(np.arange(segments, dtype=np.uint64) + np.uint64(number << 40))
 
-def _signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
-    """Signatures (uint64) of one set of hashed shingles, and how many of them it
-    can do without in its even and in its odd band.  The lowest bit of a signature
-    tells whether its band is odd."""
+
+def _signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures (uint64) of one set of hashed shingles, and for each how many of
+    its band the set can do without.  The lowest bit of a signature tells whether
+    its band is odd."""
     size, out, spare = len(shingles), [], [0, 0]
     own = size.bit_length() - 1
     smallest = -(-size * percent // 100)
     for number in range(smallest.bit_length() - 1, own + 1):
-        segments, deletions, emitted = _band(number, percent)
+        segments, deletions, emitted, differences, place = _band(number, percent)
         low, high = max(smallest, 1 << number), min(size, (2 << number) - 1)
         count = int(emitted[high - (1 << number)])
         value = mix(shingles + np.uint64(number))
@@ -85,21 +98,21 @@ def _signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[in
         total = np.zeros(count, np.uint64)
         np.add.at(total, segment, value)
         held = np.bincount(segment, minlength=count)
-        place = mix(np.arange(count, dtype=np.uint64) + np.uint64(number << 40))
+        place = place[:count]
         # Is every possible partner's need met by segments that say something?
         reach = np.cumsum(np.minimum(held, 2 if deletions else 1))
-        partner = np.arange(low, high + 1)
-        margin = int((reach[emitted[partner - (1 << number)] - 1]
-                      - _differences(partner, percent)).min()) - 1
+        partners = slice(low - (1 << number), high + 1 - (1 << number))
+        margin = int((reach[emitted[partners] - 1] - differences[partners]).min()) - 1
         sparse = margin < 0
-        spare[number % 2] = 0 if deletions else max(margin, 0)
+        spare[number % 2] = 0 if deletions else min(max(margin, 0), 127)
         odd = np.uint64(number % 2)
         whole = np.ones(count, bool) if sparse else held > 0
         out.append(mix(total[whole] + place[whole]) & ~np.uint64(1) | odd)
         if deletions:
             use = np.ones(len(value), bool) if sparse else held[segment] > 1
             out.append(mix((total[segment] - value + place[segment])[use]) & ~np.uint64(1) | odd)
-    return np.unique(np.concatenate(out)), spare
+    signatures = _distinct(np.concatenate(out))
+    return signatures, np.array(spare, np.int8)[(signatures & np.uint64(1)).astype(np.intp)]
 
 
 def shingle_sets(texts: pa.Array, length: int):
@@ -109,36 +122,33 @@ def shingle_sets(texts: pa.Array, length: int):
         for row in range(begin, end):
             low, high = words.first[row - begin], words.first[row - begin + 1]
             if high - low >= length:
-                yield row, np.unique(grams[low:high - length + 1])
+                yield row, _distinct(grams[low:high - length + 1])
             elif high > low:
                 yield row, sequences(words.hash[low:high], int(high - low)) + np.uint64(high - low)
 
 
 def _class_of(shingles: np.ndarray) -> int:
     """A 64-bit name of a set; equal sets have equal names."""
-    return int(mix(np.array([mix(shingles).sum(dtype=np.uint64)
+    return int(mix(np.array([shingles.sum(dtype=np.uint64)
                              + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _describe(length: int, percent: int):
-    """Task function: size, class, outline (shingles by 128 groups) and spare
-    signatures of sets."""
+def _describe(length: int):
+    """Task function: size, class and outline (shingles by 128 groups) of sets."""
     def run(batches):
         for batch in batches:
             size = np.zeros(batch.num_rows, np.int64)
             name = [None] * batch.num_rows
             outline = [None] * batch.num_rows
-            spare = np.zeros((batch.num_rows, 2), np.int32)
             for row, shingles in shingle_sets(batch["text"], length):
                 size[row], name[row] = len(shingles), _class_of(shingles)
                 counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64),
                                      minlength=GROUPS)
                 outline[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
-                spare[row] = _signatures(shingles, percent)[1]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(size), pa.array(name, pa.int64()),
-                 pa.array(outline, pa.binary()), pa.array(spare[:, 0]), pa.array(spare[:, 1])],
-                ["doc_id", "n_shingles", "class", "outline", "spare_even", "spare_odd"])
+                 pa.array(outline, pa.binary())],
+                ["doc_id", "n_shingles", "class", "outline"])
     return run
 
 
@@ -150,11 +160,13 @@ def _sign(length: int, percent: int, buckets: int):
             for _, shingles in shingle_sets(batch["text"], length):
                 name = _class_of(shingles)
                 if name not in found:
-                    found[name] = _signatures(shingles, percent)[0]
+                    found[name] = _signatures(shingles, percent)
             if found:
-                names = np.repeat(np.array(list(found), np.int64), [len(x) for x in found.values()])
-                signature = np.concatenate(list(found.values())).view(np.int64)
-                yield pack("signature", {"signature": signature, "class": names}, buckets)
+                signature, spare = (np.concatenate(part) for part in zip(*found.values()))
+                names = np.repeat(np.array(list(found), np.int64),
+                                  [len(part) for part, _ in found.values()])
+                yield pack("signature", {"signature": signature.view(np.int64), "class": names,
+                                         "spare": spare}, buckets)
     return run
 
 
@@ -230,7 +242,7 @@ def _close_within(percent: int):
     return run
 
 
-def _without_frequent(shared: DataFrame, classes: DataFrame) -> DataFrame:
+def _without_frequent(shared: DataFrame) -> DataFrame:
     """Leave out the most frequent signatures of each class, as many as it can
     spare.  All classes rank signatures alike, so two similar ones still have the
     rarest of their common signatures."""
@@ -238,11 +250,8 @@ def _without_frequent(shared: DataFrame, classes: DataFrame) -> DataFrame:
     count = shared.groupBy("signature").agg(F.count("*").alias("n"))
     odd = F.col("signature").bitwiseAND(F.lit(1))
     order = Window.partitionBy("class", odd).orderBy(F.desc("n"), F.desc("signature"))
-    spare = F.when(odd == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))
-    ranked = (shared.join(count, "signature")
-              .join(classes.select("class", "spare_even", "spare_odd"), "class")
-              .withColumn("rank", F.row_number().over(order)))
-    return tables.stored(ranked.filter(F.col("rank") > spare).select("signature", "class", "n"),
+    ranked = shared.join(count, "signature").withColumn("rank", F.row_number().over(order))
+    return tables.stored(ranked.filter("rank > spare").select("signature", "class", "n"),
                          "rare-signatures")
 
 
@@ -267,17 +276,16 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = tables.stored(texts.mapInArrow(
-        _describe(length, percent), "doc_id long, n_shingles long, class long, outline binary, "
-                                    "spare_even int, spare_odd int"), "shingle-sets")
+        _describe(length), "doc_id long, n_shingles long, class long, outline binary"),
+        "shingle-sets")
     classes = tables.stored(
         sets.filter("class is not null").groupBy("class").agg(
             F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"),
-            F.min("outline").alias("outline"), F.min("spare_even").alias("spare_even"),
-            F.min("spare_odd").alias("spare_odd")), "classes")
+            F.min("outline").alias("outline")), "classes")
     signed = texts.filter("text is not null").mapInArrow(
         _sign(length, percent, bucket_count(documents.sparkSession)), packed_schema(SIGNATURE))
     shared = _without_frequent(tables.stored(
-        shared_rows(signed, "signature", SIGNATURE, member="class"), "signatures"), classes)
+        shared_rows(signed, "signature", SIGNATURE, member="class"), "signatures"))
 
     def verified(close: DataFrame) -> DataFrame:
         close = tables.stored(close, "close-pairs")
@@ -301,6 +309,7 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
     shared = shared.drop("n")
     outlines = classes.select("class", "size", "outline")
     links = labels = None
+    total = 0
     for turn in range(HUB_ROUNDS):
         chance = F.pmod(F.xxhash64(F.lit(turn), "class"), F.lit(1000)) if turn else F.lit(1)
         labelled = _labelled(some, labels)
@@ -314,9 +323,11 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
         close = star.join(outlines, "class").join(other, "hub").mapInArrow(
             _close_to_hub(percent), "class long, hub long")
         found = tables.stored(verified(close), "links")
-        if links is not None and found.isEmpty():
-            break
         links = found if links is None else links.unionByName(found)
+        new = found.count()
+        if turn and new * 100 <= total:  # too few to pay for another round
+            break
+        total += new
         labels = connected_components(links, "class", "hub")
 
     # Then, all pairs that share a signature but not yet a component.

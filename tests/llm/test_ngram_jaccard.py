@@ -71,11 +71,12 @@ def test_similar_sets_share_a_signature(size):
         # the largest change that keeps the intersection at 80 % of the union
         new = max(0, (100 * (size - lost) // 80) - size)
         two = np.r_[one[lost:], rng.integers(0, 2 ** 63, new, dtype=np.uint64)]
-        (mine, spare), (other, spare_2) = (_signatures(np.unique(x), 80) for x in (one, two))
-        both = np.intersect1d(mine, other)
-        odd = both % np.uint64(2) == 1
-        assert any(n > max(a, b) for n, a, b in zip((np.sum(~odd), np.sum(odd)), spare, spare_2,
-                                                    strict=True))
+        signed = [dict(zip(*map(np.ndarray.tolist, _signatures(np.unique(x), 80)), strict=True))
+                  for x in (one, two)]
+        both = signed[0].keys() & signed[1].keys()
+        # In one of the bands they share more than either may leave out
+        assert any(sum(s % 2 == odd for s in both) > max(signed[0][s], signed[1][s])
+                   for odd in (0, 1) for s in both if s % 2 == odd)
 
 
 def test_keeps_one_document_of_each_group(spark):
