@@ -166,7 +166,7 @@ def _sign(length: int, percent: int, buckets: int):
                 names = np.repeat(np.array(list(found), np.int64),
                                   [len(part) for part, _ in found.values()])
                 yield pack("signature", {"signature": signature.view(np.int64), "class": names,
-                                         "spare": spare}, buckets)
+                                         "spare": spare}, buckets, short=True)
     return run
 
 
@@ -283,9 +283,9 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
             F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"),
             F.min("outline").alias("outline")), "classes")
     signed = texts.filter("text is not null").mapInArrow(
-        _sign(length, percent, bucket_count(documents.sparkSession)), packed_schema(SIGNATURE))
+        _sign(length, percent, bucket_count(documents.sparkSession)), packed_schema(SIGNATURE, short="signature"))
     shared = _without_frequent(tables.stored(
-        shared_rows(signed, "signature", SIGNATURE, member="class"), "signatures"))
+        shared_rows(signed, "signature", SIGNATURE, member="class", short=True), "signatures"))
 
     def verified(close: DataFrame) -> DataFrame:
         close = tables.stored(close, "close-pairs")
