@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartwise.functions.columns import (add_time_of_day, is_subtotal,
                                         parse_card_text, parse_legacy_date,
@@ -169,6 +169,13 @@ def read_sales_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
     return df.select(*(columns or df.columns))
 
 
+def stored_sales_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Sales lines stored by micro-batch, with ``billing_month`` and ``batch_id``."""
+    schema = StructType([*SALES_LINES.fields, StructField("billing_month", StringType()),
+                         StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     """Replace a Parquet table at ``path``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
