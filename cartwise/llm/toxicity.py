@@ -1,8 +1,9 @@
 """Find toxic passages as maximum-scoring segments of word log-odds.
 
-A word's weight is its log-odds between toxic and other documents, smoothed by
-a Dirichlet prior with the words' overall frequencies; all other words cost a
-little.  Beginnings of words have weights as well, for inflected and compound
+A word's weight is its log-odds between toxic and other documents.  Most words
+are ordinary, so the odds count by how likely the word isn't: a word seen in a few
+toxic documents and no other one counts, chance finds hardly do.  Every word costs
+a little.  Beginnings of words have weights as well, for inflected and compound
 forms, and the best weight counts.  A linear-time scan (Ruzzo and Tompa) lists every maximal segment.
 Extreme-value statistics tell how surprising the segments of a text are for its
 length, and a logistic curve turns that into a score.
@@ -24,9 +25,8 @@ from cartwise.llm.words import ALPHANUMERIC, word_blocks
 
 FOLDS, HELD_OUT = 3, 1
 TOXIC = 0.7
-PRIOR = 50.0        # weight of the prior, in documents
-SURE = 4.0          # standard errors by which a word's log-odds must exceed 0
-STEP_COST = 0.05    # cost of every other word
+TELLING = 0.001     # share of words expected to be more frequent in toxic documents
+STEP_COST = 0.05    # cost of every word
 STEMS = (6, 8)      # bytes
 NOTHING = -20.0     # evidence of a text without any such word
 
@@ -107,6 +107,19 @@ def _distinct_words(batches):
                                               zip(*out, strict=True)], ["word", "label", "n"])
 
 
+def word_weights(in_toxic: np.ndarray, in_other: np.ndarray, toxic: int, other: int) -> np.ndarray:
+    """Log of the odds ratio to expect of words found in so many of the ``toxic`` and
+    the ``other`` documents: 1 for an ordinary word, else that of the word's counts."""
+    share = toxic / (toxic + other)
+    factorial = np.r_[0, np.cumsum(np.log(np.arange(1, toxic + other + 2)))]
+    # Likelihood of the counts if any share of toxic documents may be the word's own
+    telling = factorial[in_toxic] + factorial[in_other] - factorial[in_toxic + in_other + 1]
+    ordinary = in_toxic * log(share) + in_other * log(1 - share)
+    odds = np.exp(np.clip(telling - ordinary, -50, 50)) * TELLING / (1 - TELLING)
+    ratio = (in_toxic + 1) / (in_other + 1) * other / toxic
+    return np.log((1 + odds * ratio) / (1 + odds))
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Word weights and calibration from a bounded sample of labelled documents.
     Without toxic or without other documents, nothing counts as toxic."""
@@ -119,12 +132,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     words = sample.mapInArrow(_distinct_words, "word long, label int, n long").groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"),
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("n"))
-    prior = PRIOR * (F.col("toxic") + F.col("other")) / (toxic + other)
-    odds = lambda have, total: F.log((have + prior) / (total - have + PRIOR - prior + 1e-9))
-    weight = odds(F.col("toxic"), toxic) - odds(F.col("other"), other)
-    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
-    kept = words.filter("toxic > 1").select("word", "n", weight.alias("weight"), error.alias("error")) \
-        .filter(F.col("weight") > SURE * F.col("error")).toPandas()
+
+    def weigh(batches):
+        for batch in batches:
+            weight = word_weights(batch["toxic"].to_numpy(), batch["other"].to_numpy(), toxic, other)
+            gain = pa.array(weight - STEP_COST)
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], gain], ["word", "n", "weight"])
+
+    # A word that doesn't make up for its cost is like one never seen
+    kept = words.mapInArrow(weigh, "word long, n long, weight double").filter("weight > 0").toPandas()
     order = np.argsort(kept["word"].to_numpy().view(np.uint64))
     hashes, weights = kept["word"].to_numpy().view(np.uint64)[order], kept["weight"].to_numpy()[order]
     # The rate at which chance scores thin out: E[exp(decay * score)] = 1

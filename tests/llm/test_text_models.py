@@ -48,6 +48,22 @@ def test_toxicity_on_held_out_documents(spark, tables):
     assert share[1] > 0.65 and share[0] < 0.02
 
 
+def test_toxicity_is_found_in_every_language(spark, tables):
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    langs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
+    rows = toxicity.toxicity_scores(spark, tables).filter("held_out").join(labels, "doc_id") \
+        .join(langs, "doc_id").filter("toxic is not null").groupBy("lang", "toxic") \
+        .agg(F.avg("predicted").alias("share")).collect()
+    share = {(r.lang, r.toxic): r.share for r in rows}
+    assert len(share) == 8
+    assert all(x > 0.8 if toxic else x < 0.03 for (_, toxic), x in share.items()), share
+
+
+def test_few_toxic_documents_make_a_word_telling():
+    one, few, common = toxicity.word_weights(np.array([1, 5, 40]), np.array([0, 0, 250]), 2250, 17750)
+    assert one < 0.1 and few > 2 and common < 0.5
+
+
 def test_languages_of_held_out_documents(spark, tables):
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
     right = language.predicted_languages(spark, tables).filter("held_out").join(truth, "doc_id") \
