@@ -82,6 +82,22 @@ def test_context_predicts_words(spark):
     assert got[0] < 2 and got[200] > 2 * got[0]
 
 
+def test_each_word_has_its_own_count(spark, monkeypatch):
+    """Invented words: 200,000 rare ones, one that occurs often, and one never seen."""
+    monkeypatch.setattr(masked_lm, "KNOWN", 100)
+    texts = [(i, " ".join(f"w{j}" for j in range(i * 1000, i * 1000 + 1000)) + " often" * 50)
+             for i in range(200)]
+    model = masked_lm.train_masked_model(spark.createDataFrame(texts, "doc_id long, text string"), 0)
+    counts = {r.n: r["count"] for r in model.words.groupBy("n").count().collect()}
+    assert counts == {1: 200_000, 10_000: 1}
+    odd = spark.createDataFrame([(i, f"w{i}") for i in range(190_000, 190_300)] + [(-1, "never")],
+                                "doc_id long, text string")
+    got = {r.doc_id: r.perplexity for r in masked_lm.score_likelihood(odd, model).collect()}
+    seen = [p for i, p in got.items() if i >= 0]
+    # One occurrence in some 210,000 words, whatever else the corpus holds
+    assert 50_000 < min(seen) and max(seen) < 600_000 and got[-1] > 1.5 * np.median(seen)
+
+
 def test_odd_rows(spark, odd):
     labels = spark.createDataFrame([(1, 1), (None, 0)], "doc_id long, toxic int")
     model = toxicity.learn_toxicity(odd, labels)
