@@ -1,8 +1,8 @@
 """Mix sources by target weights with Sainte-Lague apportionment.
 
-A source's target is a number of words.  The mix is dealt out in blocks of
-equally many words: first to sources by highest quotients, then, within a
-source, to its shards.  Each shard takes its quota from its documents in an
+A source's target is a number of words.  The mix is dealt out word by word:
+first to sources by highest quotients, then, within a source, to its shards.  So
+no shard gets more than it can give, however small it is.  Each shard takes its quota from its documents in an
 order set by a seed.  A source larger than others has no more work in one place,
 as its documents are spread over all shards.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cartwise.llm import tables
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 16
 SHARDS = 256
 SEED = 11
 
@@ -88,16 +87,16 @@ def mix_sources(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> Data
     sources = source_targets(cyclic_weights(
         cells.groupBy("source").agg(F.sum("shard_size").alias("source_size"))), share, most)
     sources = sources.withColumn(
-        "seats", F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long"))
+        "seats", F.round(F.sum("target").over(Window.partitionBy())).cast("long"))
     won = apportion(sources, [], "target", "seats").select(
-        "source", "source_size", "target", F.col("won").alias("blocks"))
+        "source", "source_size", "target", F.col("won").alias("words"))
     won = won.withColumnRenamed("source", "name")
     quotas = apportion(
         cells.join(won, F.col("source").eqNullSafe(F.col("name"))).drop("name"),
-        ["source"], "shard_size", "blocks")
+        ["source"], "shard_size", "words")
     quotas = tables.stored(quotas.select(
         F.col("source").alias("name"), F.col("shard").alias("cell"), "shard_size", "source_size",
-        "target", (F.col("won") * BLOCK_WORDS).alias("quota")), "quotas")
+        "target", F.col("won").alias("quota")), "quotas")
 
     order = Window.partitionBy("source", "shard").orderBy(
         F.xxhash64(F.lit(SEED + 1), "doc_id"), "doc_id", "size").rowsBetween(

@@ -47,6 +47,15 @@ def test_targets_are_reshared(spark):
     assert got == pytest.approx(want)
 
 
+def test_small_sources_reach_their_target(spark):
+    """Invented sources: a large one, and two of ten and three short documents."""
+    rows = [(i, "a", 500) for i in range(100)] + [(i, "b", 4) for i in range(100, 110)] \
+        + [(i, "c", 1) for i in range(110, 113)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    for r in mix.groupBy("source").agg(F.sum("taken").alias("t"), F.first("target").alias("want")).collect():
+        assert abs(r.t - r.want) <= 1, r
+
+
 def test_mix_keeps_its_promises(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), "w " * rng.randint(0, 300), 1)
