@@ -146,9 +146,9 @@ def _describe(length: int):
                                      minlength=GROUPS)
                 outline[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(size), pa.array(name, pa.int64()),
+                [batch["doc_id"], batch["text_hash"], pa.array(size), pa.array(name, pa.int64()),
                  pa.array(outline, pa.binary())],
-                ["doc_id", "n_shingles", "class", "outline"])
+                ["doc_id", "text_hash", "n_shingles", "class", "outline"])
     return run
 
 
@@ -272,15 +272,27 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
     link when the intersection of their sets is at least ``percent`` of the
     union.  Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     doc_id that links lead to.  Null, empty and blank texts have no shingles
-    and link with nothing.  Rows that repeat an id stay and get its component.
+    and link with nothing.  Rows that repeat an id stay, each with the component of
+    its text; one whose documents all have a null id has a null ``component_id``.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sets, named = _components(documents, length, percent)
+    named = named.select("class", F.col("first.doc_id").alias("component_id"))
+    return sets.join(named, "class", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _components(documents: DataFrame, length: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``class`` of equal sets, and for each class the ``first``
+    document that links lead to: the one with the smallest id, null being last."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                             F.xxhash64("text").alias("text_hash"))
     sets = tables.stored(texts.mapInArrow(
-        _describe(length), "doc_id long, n_shingles long, class long, outline binary"),
+        _describe(length), "doc_id long, text_hash long, n_shingles long, class long, outline binary"),
         "shingle-sets")
     classes = tables.stored(
         sets.filter("class is not null").groupBy("class").agg(
-            F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("first"),
+            F.min("n_shingles").alias("size"),
             F.min("outline").alias("outline")), "classes")
     signed = texts.filter("text is not null").mapInArrow(
         _sign(length, percent, bucket_count(documents.sparkSession)), packed_schema(SIGNATURE, short="signature"))
@@ -291,8 +303,10 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
         close = tables.stored(close, "close-pairs")
         # One text of each class that is still in question
         wanted = tables.stored(close.select("class").union(close.select("hub")).distinct()
-                               .join(classes, "class").select("class", "doc_id"), "wanted")
-        bodies = tables.stored(texts.join(wanted, "doc_id").select("class", "text")
+                               .join(classes, "class").select("class", "first.*"), "wanted")
+        bodies = tables.stored(texts.alias("t").join(  # ids may be null, or repeat with other texts
+            wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))
+            & (F.col("t.text_hash") == F.col("w.text_hash"))).select("class", "text")
                                .dropDuplicates(["class"]), "texts")
         return close.join(bodies, "class").join(
             bodies.select(F.col("class").alias("hub"), F.col("text").alias("hub_text")), "hub"
@@ -348,11 +362,9 @@ def link_similar(documents: DataFrame, length: int = SHINGLE,
     labels = connected_components(links, "class", "hub")
 
     named = classes.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", "doc_id", F.coalesce("component", "class").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("class", "component_id")
-    return sets.join(named, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "class", "first", F.coalesce("component", "class").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    return sets, named.drop("first").join(smallest, "component").select("class", "first")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,10 +373,12 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """Of every group of similar documents, the row with the smallest doc_id."""
-    groups = link_similar(documents)
-    first = groups.filter("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    kept = documents.join(first.withColumnRenamed("doc_id", "kept_id"),
-                          F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Of every group of similar documents, the row with the smallest doc_id; one with
+    a null id if there is no other."""
+    sets, named = _components(documents, SHINGLE, SIMILARITY)
+    first = named.select("first.doc_id", "first.text_hash").union(
+        sets.filter("class is null").select("doc_id", "text_hash")).distinct()
+    kept = documents.join(first.toDF("kept_id", "kept_text"), F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                          & (F.xxhash64("text") == F.col("kept_text")), "left_semi")
     order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
     return kept.withColumn("copy", F.row_number().over(order)).filter("copy = 1").drop("copy")

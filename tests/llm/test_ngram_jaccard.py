@@ -79,6 +79,19 @@ def test_similar_sets_share_a_signature(size):
                    for odd in (0, 1) for s in both if s % 2 == odd)
 
 
+def test_repeated_and_null_ids(spark):
+    """Invented texts: near duplicates whose ids are null, or occur with other texts."""
+    one, two, three = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(1, one), (5, one + " more"), (5, None), (5, " "), (5, two), (3, two + " more"),
+            (None, three), (None, three + " more"), (None, "alone")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in link_similar(df).collect())
+    assert got == [(0, 1, 0), (0, 46, 0), (0, 47, 0), (1, 46, 1), (3, 47, 3), (5, 0, 5), (5, 0, 5),
+                   (5, 46, 3), (5, 47, 1)]
+    kept = [r.text for r in keep_one_of_each(df).collect()]
+    assert len(kept) == 6 and {one, None, " ", two + " more", "alone"} < set(kept)
+
+
 def test_keeps_one_document_of_each_group(spark):
     text = " ".join(f"w{i}" for i in range(50))
     df = spark.createDataFrame([(4, text, "a"), (2, text + " more", "b"), (7, None, "c"), (9, "", "d"),
