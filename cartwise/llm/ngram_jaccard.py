@@ -41,7 +41,8 @@ SIMILARITY = 80          # per cent of the union
 DELETION_BELOW = 32      # bands of smaller sets use one-deletion neighbourhoods
 HUB_ROUNDS = 3           # at most; what they leave is compared pair by pair
 BLOCK = 500              # classes of one signature that are compared at a time
-GROUPS = 128             # counts in the outline of a set
+OUTLINE = 1024           # bits of a set's outline
+SHARE = 1000             # pairs of one hub that are verified together
 SIGNATURE = {"signature": "long", "class": "long", "spare": "byte"}
 
 
@@ -134,7 +135,8 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def _describe(length: int):
-    """Task function: size, class and outline (shingles by 128 groups) of sets."""
+    """Task function: size, class and outline of sets.  Each bit of an outline tells
+    whether the number of shingles that fall on it is odd."""
     def run(batches):
         for batch in batches:
             size = np.zeros(batch.num_rows, np.int64)
@@ -142,9 +144,9 @@ def _describe(length: int):
             outline = [None] * batch.num_rows
             for row, shingles in shingle_sets(batch["text"], length):
                 size[row], name[row] = len(shingles), _class_of(shingles)
-                counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64),
-                                     minlength=GROUPS)
-                outline[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
+                counts = np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64),
+                                     minlength=OUTLINE)
+                outline[row] = np.packbits(counts % 2 == 1).tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], pa.array(size), pa.array(name, pa.int64()),
                  pa.array(outline, pa.binary())],
@@ -171,35 +173,32 @@ def _sign(length: int, percent: int, buckets: int):
 
 
 def _verify(length: int, percent: int):
-    """Task function: keep the pairs whose sets are similar, by the full texts."""
+    """Task function: keep the pairs whose sets are similar, by the full texts.  Each
+    hub's own row (without a ``class``) comes just before those to compare with it."""
     def run(batches):
+        hub = None
         for batch in batches:
-            hubs, last = {}, None
-            left = dict(shingle_sets(batch["text"], length))
-            texts = batch["hub_text"]
-            keep = np.zeros(batch.num_rows, bool)
-            for row in range(batch.num_rows):
-                hub = batch["hub"][row].as_py()
-                if hub != last:
-                    hubs, last = next(shingle_sets(texts.slice(row, 1), length))[1], hub
-                both = len(np.intersect1d(left[row], hubs, assume_unique=True))
-                keep[row] = 100 * both >= percent * (len(left[row]) + len(hubs) - both)
-            yield pa.RecordBatch.from_arrays(
-                [batch["class"].filter(pa.array(keep)), batch["hub"].filter(pa.array(keep))],
-                ["class", "hub"])
+            names, similar = batch["class"].to_pylist(), np.zeros(batch.num_rows, bool)
+            for row, own in shingle_sets(batch["text"], length):
+                if names[row] is None:
+                    hub = own
+                else:
+                    both = len(np.intersect1d(own, hub, assume_unique=True))
+                    similar[row] = 100 * both >= percent * (len(own) + len(hub) - both)
+            yield batch.select(["class", "hub"]).filter(pa.array(similar))
     return run
 
 
 def _may_be_similar(one, two, size_one, size_two, percent: int) -> np.ndarray:
     """Do sizes and outlines leave it open whether sets are similar?  Two sets
     differ at least as much as their outlines do."""
-    apart = np.abs(one - two).sum(axis=-1)
+    apart = np.bitwise_count(one ^ two).sum(axis=-1, dtype=np.int64)
     return ((apart * (100 + percent) <= (100 - percent) * (size_one + size_two))
             & (np.minimum(size_one, size_two) * 100 >= np.maximum(size_one, size_two) * percent))
 
 
 def _outlines(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int16)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, OUTLINE // 64)
 
 
 def _close_to_hub(percent: int):
@@ -296,8 +295,10 @@ def _components(documents: DataFrame, length: int, percent: int) -> tuple[DataFr
             F.min("outline").alias("outline")), "classes")
     signed = texts.filter("text is not null").mapInArrow(
         _sign(length, percent, bucket_count(documents.sparkSession)), packed_schema(SIGNATURE, short="signature"))
-    shared = _without_frequent(tables.stored(
-        shared_rows(signed, "signature", SIGNATURE, member="class", short=True), "signatures"))
+    signatures = tables.stored(
+        shared_rows(signed, "signature", SIGNATURE, member="class", short=True), "signatures")
+    rare = _without_frequent(signatures)
+    tables.discard(signatures)
 
     def verified(close: DataFrame) -> DataFrame:
         close = tables.stored(close, "close-pairs")
@@ -308,19 +309,26 @@ def _components(documents: DataFrame, length: int, percent: int) -> tuple[DataFr
             wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))
             & (F.col("t.text_hash") == F.col("w.text_hash"))).select("class", "text")
                                .dropDuplicates(["class"]), "texts")
-        return close.join(bodies, "class").join(
-            bodies.select(F.col("class").alias("hub"), F.col("text").alias("hub_text")), "hub"
-        ).select("class", "hub", "text", "hub_text").mapInArrow(
-            _verify(length, percent), "class long, hub long")
+        # A hub's text goes once to each share of its pairs
+        shares = close.groupBy("hub").agg(F.ceil(F.count("*") / SHARE).alias("shares"))
+        members = close.join(shares, "hub").withColumn("share", F.pmod(F.xxhash64("class"), "shares")) \
+            .join(bodies, "class").select("hub", "share", "class", "text")
+        hubs = shares.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))) \
+            .join(bodies.withColumnRenamed("class", "hub"), "hub") \
+            .select("hub", "share", F.lit(None).cast("long").alias("class"), "text")
+        found = tables.stored(
+            hubs.union(members).repartition("hub", "share").sortWithinPartitions("hub", "share", "class")
+            .select("class", "hub", "text").mapInArrow(_verify(length, percent), "class long, hub long"), "links")
+        tables.discard(close, wanted, bodies)
+        return found
 
     # First, each class meets hubs of other components.  The best hub of a group of
     # copies is its most typical text, the one whose signatures are most frequent;
     # chance varies the choice from the second round on.  A quarter of the
     # signatures is enough to choose hubs; all count below.
-    typical = shared.groupBy("class").agg(F.sum("n").alias("typical"))
-    some = tables.stored(shared.filter("signature % 8 in (0, 1)").join(typical, "class"),
-                         "hub-signatures").drop("n")
-    shared = shared.drop("n")
+    typical = rare.groupBy("class").agg(F.sum("n").alias("typical"))
+    some = tables.stored(rare.filter("signature % 8 in (0, 1)").join(typical, "class").drop("n"),
+                         "hub-signatures")
     outlines = classes.select("class", "size", "outline")
     links = labels = None
     total = 0
@@ -336,7 +344,7 @@ def _components(documents: DataFrame, length: int, percent: int) -> tuple[DataFr
         other = outlines.toDF("hub", "hub_size", "hub_outline")
         close = star.join(outlines, "class").join(other, "hub").mapInArrow(
             _close_to_hub(percent), "class long, hub long")
-        found = tables.stored(verified(close), "links")
+        found = verified(close)
         links = found if links is None else links.unionByName(found)
         new = found.count()
         if turn and new * 100 <= total:  # too few to pay for another round
@@ -344,11 +352,14 @@ def _components(documents: DataFrame, length: int, percent: int) -> tuple[DataFr
         total += new
         labels = connected_components(links, "class", "hub")
 
-    # Then, all pairs that share a signature but not yet a component.
-    labelled = _labelled(shared, labels)
-    still_open = labelled.groupBy("signature").agg(
-        (F.min("label") != F.max("label")).alias("open"),
-        F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("open").drop("open")
+    # Then, all pairs that share a signature but not yet a component.  Similar sets
+    # share many signatures; of those with the same members one is enough.
+    labelled = _labelled(rare.drop("n"), labels)
+    still_open = (labelled.groupBy("signature").agg(
+        (F.min("label") != F.max("label")).alias("open"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("class")).alias("group")).filter("open")
+        .groupBy("group", "n").agg(F.min("signature").alias("signature"))
+        .select("signature", F.ceil(F.col("n") / BLOCK).alias("blocks")))
     member = F.struct("class", "label", "size", "block", "outline")
     groups = (labelled.join(still_open, "signature").join(outlines, "class")
               .withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
@@ -358,8 +369,8 @@ def _components(documents: DataFrame, length: int, percent: int) -> tuple[DataFr
               .agg(F.collect_list(member).alias("members")))
     pairs = groups.select("one", "two", "members").mapInArrow(
         _close_within(percent), "class long, hub long").distinct()
-    links = tables.stored(links.unionByName(verified(pairs)), "links")
-    labels = connected_components(links, "class", "hub")
+    labels = connected_components(links.unionByName(verified(pairs)), "class", "hub")
+    tables.discard(rare, some)
 
     named = classes.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "first", F.coalesce("component", "class").alias("component"))
