@@ -182,5 +182,5 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with their own columns."""
-    return find_benchmark_passages(documents, benchmark).filter("not contaminated") \
-        .select(*documents.columns)
+    return find_benchmark_passages(tables.set_aside(documents, "text"), benchmark) \
+        .filter("not contaminated").select(tables.put_back(documents.columns, "text"))

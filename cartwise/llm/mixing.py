@@ -3,8 +3,8 @@
 A source's target is a number of words.  The mix is dealt out word by word:
 first to sources by highest quotients, then, within a source, to its shards.  So
 no shard gets more than it can give, however small it is.  Each shard takes its quota from its documents in an
-order set by a seed.  A source larger than others has no more work in one place,
-as its documents are spread over all shards.
+order set by a seed.  The number of shards grows with the corpus, so that
+a source larger than others has no more work in one place.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwise.llm import tables
 
 WORD = r"[^\x20\x09-\x0D]+"
-SHARDS = 256
+SHARD_WORDS = 1 << 20  # words of all sources that share a shard number
 SEED = 11
 
 
@@ -80,8 +80,10 @@ def mix_sources(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> Data
     words give nothing.  A null source is a source of its own.  The result
     depends on the rows alone, so that runs agree.
     """
-    sized = sized.drop("source_size", "target", "taken", "shard")
-    shard = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(SHARDS))
+    names = [c for c in sized.columns if c not in ("source_size", "target", "taken")]
+    sized = tables.set_aside(sized.select(*(f"`{c}`" for c in names)), "doc_id", "source", "size")
+    shards = 1 + (sized.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS
+    shard = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(shards))
     cells = tables.stored(sized.groupBy("source", shard.alias("shard"))
                           .agg(F.sum("size").alias("shard_size")), "shards")
     sources = source_targets(cyclic_weights(
@@ -108,7 +110,7 @@ def mix_sources(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> Data
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - (F.col("end") - F.col("size"))))
     return (sized.withColumn("shard", shard).withColumn("end", end)
             .join(quotas, F.col("source").eqNullSafe(F.col("name")) & (F.col("shard") == F.col("cell")))
-            .select(*sized.columns, "source_size", "target",
+            .select(*tables.put_back(names, "doc_id", "source", "size"), "source_size", "target",
                     (rounds * F.col("size") + part).cast("long").alias("taken")))
 
 

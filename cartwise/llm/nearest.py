@@ -46,7 +46,8 @@ def search_node(queries, query_ids, vectors, ids, pivot, square, known, k):
     order = np.argsort(from_pivot, kind="stable")
     length = (queries ** 2).sum(axis=1)
     # The distance that a vector must keep to score at least as well as known
-    reach = lambda worst: np.sqrt(np.maximum(length + square - 2 * worst, 0)) * (1 + SLACK) + SLACK
+    reach = lambda worst: np.sqrt(np.maximum(length + square - 2 * worst, 0)) * (1 + SLACK) \
+        + SLACK * (1 + np.sqrt(square))
     to_pivot = _distance(asked, pivot[None])[:, 0]
     pages = []
     for at in range(0, len(order), PAGE):
@@ -83,14 +84,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Both tables have ``vec_id`` (long) and ``vector`` (array of integers, all of one
     length).  Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the
-    smaller id, and a vector never answers a query of its own id.  Rows without
+    smaller id (exactly, for scores below 2^53), and a vector never answers a query of its own id.  Rows without
     an id or vector take no part, rows that repeat an id count once.
     """
     known_rows = "vec_id is not null and vector is not null"
-    vectors = tables.stored(vectors.select("vec_id", "vector").filter(known_rows)
+    whole = F.col("vector").cast("array<long>").alias("vector")
+    vectors = tables.stored(vectors.select("vec_id", whole).filter(known_rows)
                             .dropDuplicates(["vec_id"]), "vectors")
-    queries = queries.select("vec_id", "vector").filter(known_rows).dropDuplicates(["vec_id"])
-    square = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x.cast("long") * x)
+    queries = queries.select("vec_id", whole).filter(known_rows).dropDuplicates(["vec_id"])
+    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     size = vectors.agg(F.max(square).alias("square"), F.max(F.size("vector")).alias("width")).first()
     result = "query_id long, vec_id long, score long"
     if size.width is None:
@@ -107,7 +109,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
             near = _distance(_lift(_matrix(batch["vector"], width), top), lifted).argmin(axis=1)
             yield batch.append_column("pivot", pa.array(near.astype(np.int32)))
 
-    placed = tables.stored(vectors.mapInArrow(assign, "vec_id long, vector array<int>, pivot int"),
+    placed = tables.stored(vectors.mapInArrow(assign, "vec_id long, vector array<long>, pivot int"),
                            "placed-vectors")
     parts = placed.groupBy("pivot").agg(F.ceil(F.count("*") / NODE).alias("parts"))
     member = F.struct("vec_id", "vector").alias("member")
@@ -150,5 +152,5 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = tables.read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     scaled = rows.filter(F.col("embedding").isNotNull() & whole).select("vec_id", F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * 256).cast("int")).alias("vector"))
+        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_inner_products(scaled, scaled.filter("vec_id % 50 = 0"))

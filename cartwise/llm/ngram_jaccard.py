@@ -389,7 +389,9 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     sets, named = _components(documents, SHINGLE, SIMILARITY)
     first = named.select("first.doc_id", "first.text_hash").union(
         sets.filter("class is null").select("doc_id", "text_hash")).distinct()
-    kept = documents.join(first.toDF("kept_id", "kept_text"), F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    rows = tables.set_aside(documents, "doc_id", "text")
+    kept = rows.join(first.toDF("kept_id", "kept_text"), F.col("doc_id").eqNullSafe(F.col("kept_id"))
                           & (F.xxhash64("text") == F.col("kept_text")), "left_semi")
     order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
-    return kept.withColumn("copy", F.row_number().over(order)).filter("copy = 1").drop("copy")
+    return kept.withColumn("copy", F.row_number().over(order)).filter("copy = 1") \
+        .select(tables.put_back(documents.columns, "doc_id", "text"))

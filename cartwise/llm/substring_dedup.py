@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwise.llm import tables
 from cartwise.llm.shared import bucket_count, pack, packed_schema, shared_rows
@@ -160,7 +161,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW,
     counts as the smallest.  Input columns named like the added ones are
     replaced.
     """
-    documents = documents.drop("n_words", "n_removed")
+    names = [c for c in documents.columns if c not in ("n_words", "n_removed")]
+    documents = tables.set_aside(documents.select(*(f"`{c}`" for c in names)), "doc_id", "text")
     # Words are numbered through all texts that share an id: the upper half of
     # a word's place comes from the text, the lower half counts its words.
     keyed = documents.select(
@@ -197,11 +199,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW,
                 F.shiftleft(F.xxhash64("text").bitwiseAND(F.lit(0x3FFFFFFF)), 32), F.lit(0)))
             .join(spans.withColumnRenamed("doc_id", "span_id"),
                   F.coalesce("doc_id", F.lit(NO_ID)) == F.col("span_id"), "left").drop("span_id"))
-    kept = [f for f in documents.schema.fields if f.name != "text"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
-                        "text string, n_words long, n_removed long"])
+    schema = T.StructType([f for f in documents.schema if f.name != "text"]).add("text", "string") \
+        .add("n_words", "long").add("n_removed", "long")
     return rows.mapInArrow(_cut(window), schema).select(
-        *(f"`{c}`" for c in documents.columns), "n_words", "n_removed")
+        *tables.put_back(names, "doc_id", "text"), "n_words", "n_removed")
+
+
+def keep_new_passages(documents: DataFrame) -> DataFrame:
+    """The documents with their own columns, without passages that occur earlier."""
+    out = remove_repeated_passages(tables.set_aside(documents, "doc_id", "text"))
+    return out.select(tables.put_back(documents.columns, "doc_id", "text"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

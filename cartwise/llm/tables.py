@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.session import fresh_work_path
 
@@ -13,6 +14,19 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others within one named ``others``, so that no
+    name in the data clashes with those that a job adds."""
+    others = [F.col(f"`{name}`").alias(f"c{at}") for at, name in enumerate(df.columns) if name not in used]
+    return df.select(*used, F.struct(F.lit(0).alias("c"), *others).alias("others"))
+
+
+def put_back(columns: list[str], *used: str) -> list[Column]:
+    """The ``columns`` that a table had before ``set_aside``, in their order."""
+    return [F.col(name) if name in used else F.col("others")[f"c{at}"].alias(name)
+            for at, name in enumerate(columns)]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back: later
     steps start from the files, also after executors are lost."""
