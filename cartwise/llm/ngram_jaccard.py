@@ -43,6 +43,7 @@ HUB_ROUNDS = 3           # at most; what they leave is compared pair by pair
 BLOCK = 500              # classes of one signature that are compared at a time
 OUTLINE = 1024           # bits of a set's outline
 SHARE = 1000             # pairs of one hub that are verified together
+SENT_ROWS = 500_000      # up to so many names are sent to where texts are; more are joined by a shuffle
 SIGNATURE = {"signature": "long", "class": "long", "spare": "byte"}
 
 
@@ -305,8 +306,9 @@ def _components(documents: DataFrame, length: int, percent: int) -> tuple[DataFr
         # One text of each class that is still in question
         wanted = tables.stored(close.select("class").union(close.select("hub")).distinct()
                                .join(classes, "class").select("class", "first.*"), "wanted")
+        sent = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
         bodies = tables.stored(texts.alias("t").join(  # ids may be null, or repeat with other texts
-            wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))
+            sent.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))
             & (F.col("t.text_hash") == F.col("w.text_hash"))).select("class", "text")
                                .dropDuplicates(["class"]), "texts")
         # A hub's text goes once to each share of its pairs
