@@ -14,11 +14,13 @@ from pyspark.sql.window import Window
 
 from cartwise.functions.quantiles import exact_percentiles
 
-# Upper bound on the distinct category values gathered on the driver to
-# name map keys; the product catalogue is a fixed list far below it.
+# Upper bound on the distinct values that size dense item x item tables.
 MAX_CATEGORY_VALUES = 100_000
 
 
+SCALARS = ["freq", "gross_mean", "gross_median"]
+
+
 def _month_cols():
     return [F.year("billing_date").alias("year"), F.month("billing_date").alias("month")]
 
@@ -66,11 +68,10 @@ def brick_medians(totals: DataFrame) -> DataFrame:
 
 
 def category_values(df: DataFrame, column: str, limit: int = MAX_CATEGORY_VALUES) -> list:
-    """Sorted distinct values of a small categorical column.
+    """Sorted distinct values of a column, gathered on the driver.
 
-    Only catalogue columns (bricks, items) go through here; the size is
-    checked so that an unexpectedly wide column fails instead of flooding the
-    driver.
+    Only for tables with a cell for every two values, which can't be larger
+    anyway; everything else uses ``catalogue``.
     """
     values = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
     if len(values) > limit:
@@ -78,29 +79,36 @@ def category_values(df: DataFrame, column: str, limit: int = MAX_CATEGORY_VALUES
     return sorted(v for v in values if v is not None)
 
 
-def _filled_map(entries: F.Column, keys: list, value_type: str) -> F.Column:
-    """A map with exactly ``keys``: values from ``entries``, 0 where absent."""
-    m = F.map_from_entries(entries)
-    key_array = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
-    return F.map_from_arrays(
-        key_array,
-        F.transform(key_array, lambda k: F.coalesce(m[k], F.lit(0).cast(value_type))))
+def catalogue(df: DataFrame, column: str) -> DataFrame:
+    """One row with ``catalogue``, the sorted distinct values of a column.  It meets other
+    tables as a broadcast row, so plans stay the same size however many values there are."""
+    return df.select(F.col(column)).distinct().agg(
+        F.array_sort(F.collect_set(column)).alias("catalogue"))
+
+
+def _pairs(column: str) -> F.Column:
+    found = F.collect_list(F.struct("brick", F.coalesce(F.col(column), F.lit(0.0)).alias("value")))
+    return found.alias(f"{column}_by_brick")
+
 
+def _with_zeros(column: str) -> F.Column:
+    """A map of the collected pairs, with 0 for the rest of the catalogue."""
+    missing = F.array_except("catalogue", F.col(column)["brick"])
+    return F.map_from_entries(F.concat(column, F.transform(
+        missing, lambda k: F.struct(k.alias("brick"), F.lit(0.0).alias("value"))))).alias(column)
 
-def brick_pivot(medians: DataFrame, bricks: list | None = None) -> DataFrame:
-    """One row per card with every brick's median gross and quantity (0 if none)."""
-    if bricks is None:
-        bricks = category_values(medians, "brick")
-    grouped = medians.groupBy("customer_id").agg(
-        F.collect_list(F.struct("brick", "gross")).alias("_g"),
-        F.collect_list(F.struct("brick", "qty")).alias("_q"))
-    return grouped.select(
-        "customer_id",
-        _filled_map(F.col("_g"), bricks, "double").alias("gross_by_brick"),
-        _filled_map(F.col("_q"), bricks, "double").alias("qty_by_brick"))
 
+def brick_pivot(medians: DataFrame, bricks: DataFrame | None = None) -> DataFrame:
+    """One row per card with every brick's median gross and quantity (0 if none).
 
-def customer_features(sales: DataFrame, bricks: list | None = None) -> DataFrame:
+    The bricks are those of ``medians`` unless a ``catalogue`` is given.
+    """
+    grouped = medians.groupBy("customer_id").agg(_pairs("gross"), _pairs("qty"))
+    return grouped.crossJoin(F.broadcast(bricks or catalogue(medians, "brick"))).select(
+        "customer_id", _with_zeros("gross_by_brick"), _with_zeros("qty_by_brick"))
+
+
+def customer_features(sales: DataFrame, bricks: DataFrame | None = None) -> DataFrame:
     """Unscaled behaviour features: brick medians, monthly frequency, spend.
 
     The three inputs are each aggregated by ``customer_id``; the joins reuse
@@ -115,14 +123,14 @@ def customer_features(sales: DataFrame, bricks: list | None = None) -> DataFrame
                     F.coalesce("gross_median", F.lit(0.0)).alias("gross_median")))
 
 
-def feature_vector_columns(features: DataFrame) -> tuple[list, F.Column]:
-    """The brick keys and an array column: gross per brick, qty per brick,
-    freq, gross_mean, gross_median (bricks in sorted order)."""
-    keys = sorted(features.select(F.map_keys("gross_by_brick")).limit(1).first()[0] or [])
-    parts = ([F.col("gross_by_brick")[k] for k in keys]
-             + [F.col("qty_by_brick")[k] for k in keys]
-             + [F.col("freq"), F.col("gross_mean"), F.col("gross_median")])
-    return keys, F.array(*[p.cast("double") for p in parts])
+def feature_vector() -> F.Column:
+    """One array per card: gross per brick, qty per brick (bricks in sorted
+    order, the same for all cards), freq, gross_mean, gross_median."""
+    def values(column: str) -> F.Column:
+        return F.transform(F.array_sort(F.map_entries(column)), lambda e: e["value"])
+
+    scalars = F.array(*[F.col(c).cast("double") for c in SCALARS])
+    return F.concat(values("gross_by_brick"), values("qty_by_brick"), scalars)
 
 
 def label_encode_categories(sales: DataFrame,
@@ -146,55 +154,31 @@ def label_encode_categories(sales: DataFrame,
 def minmax_scaled_features(features: DataFrame) -> DataFrame:
     """Scale every feature to [0, 1] over all rows; a constant feature gives 0.
 
-    The minima and maxima are one small row per feature, gathered once and
-    applied as literals.
+    The minima and maxima make one row, with arrays over the sorted bricks for
+    the two maps, which is broadcast to all cards.
     """
-    scalars = ["freq", "gross_mean", "gross_median"]
-    # One pass: every feature value as (map, key, value), then min and max
-    # per feature; the result has one row per feature.
-    long = features.select(F.explode(F.array(
-        *[F.struct(F.lit(m).alias("m"), F.map_entries(m).alias("e")) for m in
-          ("gross_by_brick", "qty_by_brick")],
-        *[F.struct(F.lit("").alias("m"),
-                   F.array(F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("value")))
-                   .alias("e")) for c in scalars])).alias("s"))
-    long = long.select(F.col("s.m").alias("m"), F.explode("s.e").alias("kv"))
-    rows = (long.groupBy("m", F.col("kv.key").alias("k"))
-            .agg(F.min("kv.value").alias("lo"), F.max("kv.value").alias("hi")).collect())
-    map_stats = {"gross_by_brick": {}, "qty_by_brick": {}}
-    stats = {}
-    for r in rows:
-        if r["m"]:
-            map_stats[r["m"]][r["k"]] = (r["lo"], r["hi"])
-        else:
-            stats[f"{r['k']}_min"], stats[f"{r['k']}_max"] = r["lo"], r["hi"]
-
-    def scale(col, lo, hi):
-        if lo is None or hi is None or hi == lo:
-            return F.lit(0.0)
-        return (col - F.lit(lo)) / F.lit(hi - lo)
-
-    out = [F.col("customer_id")]
-    for m in ("gross_by_brick", "qty_by_brick"):
-        stats_m = map_stats[m]
-        out.append(F.transform_values(m, _scaler(stats_m)).alias(m))
-    for c in scalars:
-        out.append(scale(F.col(c), stats.get(f"{c}_min"), stats.get(f"{c}_max")).alias(c))
-    return features.select(*out)
-
-
-def _scaler(stats: dict):
-    def scale_entry(k, v):
-        return _scale_by_key(k, v, stats)
-    return scale_entry
-
-
-def _scale_by_key(k, v, stats: dict):
-    expr = F.lit(0.0)
-    for key, (lo, hi) in stats.items():
-        if hi is not None and lo is not None and hi != lo:
-            expr = F.when(k == F.lit(key), (v - F.lit(lo)) / F.lit(hi - lo)).otherwise(expr)
-    return expr
+    maps = ["gross_by_brick", "qty_by_brick"]
+    limits = features.agg(*[F.struct(F.min(F.col(c).cast("double")).alias("lo"),
+                                     F.max(F.col(c).cast("double")).alias("hi")).alias(f"{c}_limits")
+                            for c in SCALARS])
+    for m in maps:
+        per_brick = (features.select(F.explode(m)).groupBy("key")
+                     .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
+        limits = limits.crossJoin(F.broadcast(per_brick.agg(F.array_sort(
+            F.collect_list(F.struct("key", "lo", "hi"))).alias(f"{m}_limits"))))
+
+    def scale(value, limit):
+        return F.when(limit["hi"] > limit["lo"],
+                      (value - limit["lo"]) / (limit["hi"] - limit["lo"])).otherwise(0.0)
+
+    def scale_map(m: str) -> F.Column:
+        return F.map_from_entries(F.zip_with(
+            F.array_sort(F.map_entries(m)), f"{m}_limits",
+            lambda e, limit: F.struct(e["key"], scale(e["value"], limit)))).alias(m)
+
+    return features.crossJoin(F.broadcast(limits)).select(
+        "customer_id", *map(scale_map, maps),
+        *[scale(F.col(c), F.col(f"{c}_limits")).alias(c) for c in SCALARS])
 
 
 def label_features(features: DataFrame, card_clusters: DataFrame) -> DataFrame:

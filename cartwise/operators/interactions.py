@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.features import category_values
 
 
 def card_item_frequency(sales: DataFrame) -> DataFrame:
@@ -85,7 +84,3 @@ def active_interactions(frequency: DataFrame, card_clusters: DataFrame,
     kept = (frequency.join(popular, "item", "left_semi")
             .join(active_cards, "customer_id", "left_semi"))
     return attach_segments(kept, card_clusters).select("customer_id", "item", "segment", "freq")
-
-
-def items_of(df: DataFrame, column: str = "item") -> list:
-    return category_values(df, column)

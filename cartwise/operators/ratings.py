@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cartwise.functions.columns import hash_unit, key_text, rating_band
-from cartwise.operators.features import category_values
+from cartwise.operators.features import catalogue
 
 RATING_COLUMNS = ["customer_id", "item", "segment", "freq", "rating"]
 
@@ -75,13 +75,10 @@ def fold_assignment(ratings: DataFrame, folds: int = 3) -> DataFrame:
 def unseen_candidates(ratings: DataFrame, keys=("segment",)) -> DataFrame:
     """Every catalogue class each rated customer has no rating row for.
 
-    The catalogue (distinct classes of the ratings) is bounded by the product
-    list; it is applied as a literal array, so each customer's candidates are
-    an ``array_except`` and an explode, without any cross join.
+    The catalogue (distinct classes of the ratings) is one broadcast row, so each
+    customer's candidates are an ``array_except`` and an explode.
     """
-    catalogue = category_values(ratings, "item")
-    cat = F.array(*[F.lit(i) for i in catalogue]) if catalogue else F.array().cast("array<string>")
     per_customer = (ratings.groupBy("customer_id", *keys)
                     .agg(F.collect_set("item").alias("_seen")))
-    return per_customer.select("customer_id", *keys,
-                               F.explode(F.array_except(cat, F.col("_seen"))).alias("item"))
+    return per_customer.crossJoin(F.broadcast(catalogue(ratings, "item"))).select(
+        "customer_id", *keys, F.explode(F.array_except("catalogue", "_seen")).alias("item"))

@@ -33,7 +33,7 @@ def ingest_sales_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     table beside them; rerunning replaces both with the same rows.
     """
     bill_lines = io.raw(spark, tables_dir, "bill_lines")
-    clean_path = io.output_path(spark, tables_dir, "sales_lines")
+    clean_path = io.sales_lines_path(spark, tables_dir)
     exports.write_sales_table(exports.clean_sales_lines(bill_lines), clean_path)
     exports.write_table(exports.rejected_current_rows(bill_lines),
                         io.output_path(spark, tables_dir, "quarantine/bill_lines"))
@@ -60,12 +60,13 @@ def ingest_legacy_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert legacy and current lines into the history table."""
+    """Upsert legacy and current lines into the history table; only billing months
+    whose lines have changed since the last run are written."""
     merged = exports.merge_sales_history(io.sales_lines(spark, tables_dir),
                                          io.legacy_lines(spark, tables_dir))
     path = io.output_path(spark, tables_dir, "sales_history")
-    exports.write_table(exports.billing_month(merged), path, partition_by=["billing_month"])
-    return spark.read.parquet(path).select(*exports.HISTORY_COLUMNS)
+    exports.upsert_history(merged, path)
+    return exports.read_history(spark, path)
 
 
 # ---------------------------------------------------------------- profiling

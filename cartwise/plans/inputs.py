@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import interactions as inter
 from cartwise.operators import ratings as rt
-from cartwise.session import cut_lineage, work_path
+from cartwise.session import cut_lineage, path_exists, work_path
 from cartwise.sources import exports
-from cartwise.sources.tables import read_table
+from cartwise.sources.tables import read_table, table_path
 
 
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,10 +24,30 @@ def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return work_path(spark, f"tables-{tag}", name)
 
 
+def _input_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A short name for the present files of an input table: their names, sizes and
+    times.  File contents aren't read."""
+    files = spark.read.format("binaryFile").load(table_path(tables_dir, name)).select(
+        F.xxhash64("path", "length", "modificationTime").alias("file"))
+    found = files.agg(F.count("file").alias("n"), F.bit_xor("file").alias("digest")).first()
+    return f"{found['n']}-{(found['digest'] or 0) & (1 << 64) - 1:016x}"
+
+
+def sales_lines_path(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the clean sales lines loaded from the exports as they are now."""
+    return output_path(spark, tables_dir, f"sales_lines/{_input_version(spark, tables_dir, 'bill_lines')}")
+
+
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean sales lines of the current layout, as a lazy plan over the raw
-    exports (the ingest job writes the same rows as a table)."""
-    return exports.clean_sales_lines(raw(spark, tables_dir, "bill_lines"))
+    """Clean sales lines of the current layout.
+
+    They are loaded once for all jobs.  A change to the exports gives the table
+    another name, so that a stale one is never read.
+    """
+    path = sales_lines_path(spark, tables_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        exports.write_sales_table(exports.clean_sales_lines(raw(spark, tables_dir, "bill_lines")), path)
+    return exports.read_sales_table(spark, path)
 
 
 def legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

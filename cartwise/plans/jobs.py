@@ -46,9 +46,7 @@ def segment_customers_run(spark: SparkSession, tables_dir: str, k: int = 5,
     bill_lines = io.raw(spark, tables_dir, "bill_lines")
     _write_profile(spark, tables_dir, "table_overview", prof.table_overview(bill_lines))
     _write_profile(spark, tables_dir, "distinct_counts", prof.distinct_counts(bill_lines))
-    clean_path = io.output_path(spark, tables_dir, "sales_lines")
-    exports.write_sales_table(exports.clean_sales_lines(bill_lines), clean_path)
-    sales = exports.read_sales_table(spark, clean_path)
+    sales = io.sales_lines(spark, tables_dir)
     _write_profile(spark, tables_dir, "null_counts", prof.null_counts(sales))
     _write_profile(spark, tables_dir, "numeric_summary", prof.numeric_summary(sales))
     features = cut_lineage(feat.customer_features(sales))

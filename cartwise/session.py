@@ -63,6 +63,12 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Does a file or folder exist, on whatever storage the path names?"""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def cut_lineage(df):
     """Materialise ``df`` to the reliable checkpoint folder and return it.
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from cartwise.functions.columns import (add_time_of_day, is_subtotal,
                                         parse_card_text, parse_legacy_date,
                                         time_is_malformed)
+from cartwise.session import path_exists
 from cartwise.sources.schemas import SALES_COLUMNS, SALES_LINES
 
 QUARANTINE_COLUMNS = ["source_table", "file", "row_no", "reason", "raw_value"]
@@ -49,24 +50,24 @@ def accepted_rows(bill_lines: DataFrame) -> DataFrame:
 def deduplicate_lines(lines: DataFrame) -> DataFrame:
     """One row per sales line, in a single shuffle.
 
-    Lines with a bill number are keyed by ``(bill_id, line_seq)`` and the
+    Lines with a bill number and a position on the bill are keyed by them and the
     earliest-loaded copy wins (then the smallest file, then row); this drops
-    both rows pasted twice and lines re-exported in later files.  Lines
-    without a bill number are keyed by their ``(export_file, row_no)``, so
-    only exact copies collapse.  A struct compares its fields in order, which
+    both rows pasted twice and lines re-exported in later files.  Lines that
+    lack either can't be told to be the same sale; they are keyed by their
+    ``(export_file, row_no)``, so only exact copies collapse.  A struct compares its fields in order, which
     is exactly the tie-break wanted; the aggregation is partial before the
     shuffle, so heavily repeated keys do not pile up.
     """
-    has_bill = F.col("bill_id").isNotNull()
+    keyed = F.col("bill_id").isNotNull() & F.col("line_seq").isNotNull()
     # One min_by per column (rather than the minimum of one wide struct) lets
     # the optimizer drop the columns a downstream job never reads, so the
     # scan and the shuffle carry only what is used.
     order = F.struct("loaded_at", "export_file", "row_no")
     best = (lines
-            .groupBy(F.col("bill_id").alias("_k_bill"),
-                     F.when(has_bill, F.col("line_seq")).alias("_k_seq"),
-                     F.when(~has_bill, F.col("export_file")).alias("_k_file"),
-                     F.when(~has_bill, F.col("row_no")).alias("_k_row"))
+            .groupBy(F.when(keyed, F.col("bill_id")).alias("_k_bill"),
+                     F.when(keyed, F.col("line_seq")).alias("_k_seq"),
+                     F.when(~keyed, F.col("export_file")).alias("_k_file"),
+                     F.when(~keyed, F.col("row_no")).alias("_k_row"))
             .agg(*[F.min_by(F.col(c), order).alias(c) for c in SALES_COLUMNS]))
     return best.select(*SALES_COLUMNS)
 
@@ -152,10 +153,10 @@ def write_sales_table(df: DataFrame, path: str) -> None:
     """Write sales lines as Parquet partitioned by billing month.
 
     The whole table is replaced, so a rerun or a restart after a failed run
-    leaves exactly one copy of every line.
+    leaves exactly one copy of every line.  Rows are rebalanced by month, which
+    gives few files of even size instead of one per task and month.
     """
-    (billing_month(df)
-     .sortWithinPartitions("billing_month")
+    (billing_month(df).hint("rebalance", "billing_month")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("billing_month")
@@ -176,6 +177,43 @@ def stored_sales_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def upsert_history(history: DataFrame, path: str) -> list:
+    """Bring the stored history at ``path`` up to date and return the months rewritten.
+
+    Beside the table lies a digest of every billing month's rows.  Only months whose
+    digest has changed are written; a rerun over the same lines writes none.
+    """
+    spark = history.sparkSession
+    history = billing_month(history)
+    rows = F.xxhash64(*[F.col(c) for c in HISTORY_COLUMNS])
+    digests = history.groupBy("billing_month").agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(rows).alias("digest"))
+    months = {r["billing_month"]: (r["lines"], r["digest"]) for r in digests.collect()}
+    known = {}
+    if path_exists(spark, f"{path}/months/_SUCCESS"):
+        known = {r["billing_month"]: (r["lines"], r["digest"])
+                 for r in spark.read.schema(digests.schema).parquet(f"{path}/months").collect()}
+    changed = [m for m in months if known.get(m) != months[m]]
+    if not changed and known.keys() == months.keys():
+        return []
+    gone = not known or known.keys() - months.keys()
+    if gone:  # a first load, or months without lines any more: replace the table
+        changed = list(months)
+    touched = F.coalesce("billing_month", F.lit("")).isin([m or "" for m in changed])
+    (history.filter(touched).hint("rebalance", "billing_month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if gone else "dynamic")
+     .partitionBy("billing_month").parquet(f"{path}/lines"))
+    write_table(spark.createDataFrame([(m, *v) for m, v in months.items()], digests.schema), f"{path}/months")
+    return changed
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history stored by ``upsert_history``."""
+    schema = StructType([StructField("source", StringType()), *SALES_LINES.fields,
+                         StructField("billing_month", StringType())])
+    return spark.read.schema(schema).parquet(f"{path}/lines").select(*HISTORY_COLUMNS)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     """Replace a Parquet table at ``path``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

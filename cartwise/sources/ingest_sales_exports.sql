@@ -9,10 +9,10 @@ WITH accepted AS (
 ), ranked AS (
     SELECT *,
            row_number() OVER (
-               PARTITION BY bill_number,
+               PARTITION BY CASE WHEN line_seq IS NOT NULL THEN bill_number END,
                             CASE WHEN bill_number IS NOT NULL THEN line_seq END,
-                            CASE WHEN bill_number IS NULL THEN export_file END,
-                            CASE WHEN bill_number IS NULL THEN row_no END
+                            CASE WHEN bill_number IS NULL OR line_seq IS NULL THEN export_file END,
+                            CASE WHEN bill_number IS NULL OR line_seq IS NULL THEN row_no END
                ORDER BY loaded_at, export_file, row_no) AS rn
     FROM accepted
 )
