@@ -19,18 +19,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 BLOCK = 4096   # baskets per block: one bitset word holds 64 baskets
 CHUNK = 4096   # candidate itemsets per chunk
 
 COUNT_SCHEMA = "segment int, codes array<int>, n long"
+ADVICE_SCHEMA = "segment int, customer_id long, code int, place long"
 HIT_SCHEMA = "segment int, customer_id long, codes array<int>"
 
 
 def item_codes(frequent_items: DataFrame) -> DataFrame:
     """(segment, item, code): frequent items numbered from 0 per segment in
     code-point order, so ascending codes spell ascending items."""
-    from pyspark.sql.window import Window
     w = Window.partitionBy("segment").orderBy("item")
     return frequent_items.select("segment", "item",
                                  (F.row_number().over(w) - 1).cast("int").alias("code"))
@@ -92,13 +93,13 @@ def _bitsets(baskets: list, width: int) -> np.ndarray:
     return bits
 
 
-def _block_matrices(cands, members):
-    """Candidate code matrix (padded with the all-baskets row) and the AND of
-    each candidate's bitsets over the block."""
+def _block_matrices(cands, members, top_code: int = 0):
+    """The items' bitsets over the block, the AND of those of each candidate, and
+    the number of baskets."""
     baskets = [m["codes"] for m in members]
     lens = np.fromiter((len(c) for c in cands), dtype=np.int64, count=len(cands))
     top = [int(np.max(b)) for b in baskets if len(b)] + [int(np.max(c)) for c in cands if len(c)]
-    width = 1 + max(top + [0])
+    width = 1 + max(top + [top_code])
     k = int(lens.max())
     if (lens == k).all():
         idx = np.stack([np.asarray(c, dtype=np.int64) for c in cands])
@@ -110,16 +111,21 @@ def _block_matrices(cands, members):
     acc = bits[idx[:, 0]].copy()
     for t in range(1, k):
         acc &= bits[idx[:, t]]
+    return bits, acc, len(baskets)
+
+
+def _as_lists(cands) -> np.ndarray:
     lists = np.empty(len(cands), dtype=object)
     lists[:] = list(cands)
-    return lists, acc, len(baskets)
+    return lists
 
 
 def _count_task(batches):
     for pdf in batches:
         parts = []
         for seg, cands, members in zip(pdf["segment"], pdf["cands"], pdf["members"]):
-            lists, acc, _ = _block_matrices(cands, members)
+            _, acc, _ = _block_matrices(cands, members)
+            lists = _as_lists(cands)
             n = np.bitwise_count(acc).sum(axis=1, dtype=np.int64)
             keep = np.nonzero(n)[0]
             parts.append(pd.DataFrame({"segment": np.full(len(keep), seg, dtype=np.int32),
@@ -132,7 +138,8 @@ def _hit_task(batches):
     for pdf in batches:
         parts = []
         for seg, cands, members in zip(pdf["segment"], pdf["cands"], pdf["members"]):
-            lists, acc, nb = _block_matrices(cands, members)
+            _, acc, nb = _block_matrices(cands, members)
+            lists = _as_lists(cands)
             hits = np.unpackbits(acc.view(np.uint8), axis=1, bitorder="little")[:, :nb]
             ci, bi = np.nonzero(hits)
             ids = np.fromiter((m["customer_id"] for m in members), dtype=np.int64,
@@ -143,6 +150,63 @@ def _hit_task(batches):
             yield pd.concat(parts, ignore_index=True)
 
 
+def _advise(rules: list, members, exclude_purchased: bool):
+    """(basket, item code, place) of the first rule of each item that fires in a basket.
+
+    ``rules`` are (item code, place, antecedent codes).  The baskets that hold an
+    antecedent are the AND of its items' bitsets; of these, a rule reaches the ones
+    that no better rule of its item has, less those that bought the item.
+    """
+    rules = sorted(rules, key=lambda r: (r["code"], r["place"]))
+    item = np.array([r["code"] for r in rules])
+    bits, held, nb = _block_matrices([r["antecedent"] for r in rules], members, int(item.max()))
+    first = np.flatnonzero(np.r_[True, item[1:] != item[:-1]])
+    found = []
+    for low, high in zip(first, [*first[1:], len(rules)]):
+        reached = np.bitwise_or.accumulate(held[low:high], axis=0)
+        new = held[low:high].copy()
+        new[1:] &= ~reached[:-1]
+        if exclude_purchased:
+            new &= ~bits[item[low]]
+        fires = np.flatnonzero(new.any(axis=1))
+        if len(fires):
+            rule, basket = np.nonzero(np.unpackbits(new[fires].view(np.uint8), axis=1,
+                                                    bitorder="little")[:, :nb])
+            place = np.array([rules[low + r]["place"] for r in fires])
+            found.append((basket, np.full(len(basket), item[low]), place[rule]))
+    return found
+
+
+def recommend(blocks: DataFrame, rules: DataFrame, exclude_purchased: bool,
+              chunk: int = CHUNK) -> DataFrame:
+    """(segment, customer_id, code, place): for every basket the items that ``rules``
+    (segment, code, place, antecedent) recommend, with the smallest place among those
+    that fire.  Only such rows leave a task, never one per rule and basket."""
+    sizes = rules.groupBy("segment").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / chunk)).cast("int").alias("_nch"))
+    # Rules of one item stay together as far as a chunk holds them
+    part = F.pmod(F.xxhash64("code", (F.col("_row") / chunk).cast("int")), F.col("_nch")).cast("int")
+    order = Window.partitionBy("segment", "code").orderBy("place")
+    chunks = (rules.withColumn("_row", F.row_number().over(order)).join(F.broadcast(sizes), "segment")
+              .groupBy("segment", part.alias("chunk"))
+              .agg(F.collect_list(F.struct("code", "place", "antecedent")).alias("rules")))
+    replicated = (blocks.join(F.broadcast(sizes), "segment")
+                  .select("segment", "members",
+                          F.explode(F.sequence(F.lit(0), F.col("_nch") - 1)).alias("chunk")))
+
+    def task(batches):
+        for pdf in batches:
+            for segment, own, members in zip(pdf["segment"], pdf["rules"], pdf["members"]):
+                ids = np.array([m["customer_id"] for m in members], dtype=np.int64)
+                for basket, code, place in _advise(own, members, exclude_purchased):
+                    yield pd.DataFrame({"segment": np.int32(segment), "customer_id": ids[basket],
+                                        "code": code.astype(np.int32), "place": place})
+
+    return (chunks.join(replicated, ["segment", "chunk"]).select("segment", "rules", "members")
+            .mapInPandas(task, ADVICE_SCHEMA)
+            .groupBy("segment", "customer_id", "code").agg(F.min("place").alias("place")))
+
+
 def count_support(blocks: DataFrame, candidates: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """(segment, codes, n): baskets holding each candidate, for candidates held
     by at least one basket."""

@@ -271,14 +271,20 @@ def match_rules(spark, tables_dir):
 
 
 def rule_recommendations(spark, tables_dir):
-    return rules.rule_recommendations(io.interactions(spark, tables_dir),
-                                      _baskets(spark, tables_dir))
+    return rules.rule_recommendations(_baskets(spark, tables_dir))
+
+
+def rule_recommendations_ranked(spark, tables_dir):
+    """Each customer's rule recommendations by lift, written as a hand-off list."""
+    ranked = rules.ranked_recommendations(_baskets(spark, tables_dir)).select(
+        "customer_id", "segment", "item", "lift", "rank")
+    path = io.output_path(spark, tables_dir, "handoff/ranked_recommendations")
+    stage_files.write_stage_csv(ranked, path)
+    return stage_files.read_stage_csv(spark, path, ranked.schema)
 
 
 def rule_recommendations_literal(spark, tables_dir):
-    return rules.rule_recommendations(io.interactions(spark, tables_dir),
-                                      _baskets(spark, tables_dir),
-                                      drop_mirrors=False, exclude_purchased=False)
+    return rules.rule_recommendations(_baskets(spark, tables_dir), drop_mirrors=False, exclude_purchased=False)
 
 
 def rule_recommendation_coverage(spark, tables_dir):

@@ -66,7 +66,8 @@ def rule_recommendations_run(spark: SparkSession, tables_dir: str, min_support:
     interactions = spark.read.parquet(interactions_path).select("customer_id", "item", "segment",
                                                                 "freq")
     baskets = inter.purchased_sets(interactions)
-    recs = rules.rule_recommendations(interactions, baskets, min_support, max_len, min_lift)
+    recs = rules.rule_recommendations(baskets, min_support=min_support, max_len=max_len,
+                                      min_lift=min_lift)
     customers = interactions.select("customer_id", "segment").distinct()
     report = rules.recommendation_report(customers, recs)
     path = io.output_path(spark, tables_dir, "handoff/rule_recommendations")

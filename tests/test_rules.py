@@ -3,6 +3,7 @@
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,8 +69,7 @@ def test_rules_and_mirror_pruning(spark):
 ])
 def test_rule_recommendation_options(spark, drop_mirrors, exclude, expected):
     b = tiny_baskets()
-    recs = rules.rule_recommendations(interactions_of(spark, b), baskets_df(spark, b),
-                                      drop_mirrors=drop_mirrors, exclude_purchased=exclude)
+    recs = rules.rule_recommendations(baskets_df(spark, b), drop_mirrors=drop_mirrors, exclude_purchased=exclude)
     got = {}
     for r in recs.collect():
         got.setdefault(r["customer_id"], set()).add(r["item"])
@@ -79,7 +79,7 @@ def test_rule_recommendation_options(spark, drop_mirrors, exclude, expected):
 def test_report_keeps_customers_without_recommendations(spark):
     b = tiny_baskets()
     inter = interactions_of(spark, b)
-    recs = rules.rule_recommendations(inter, baskets_df(spark, b))
+    recs = rules.rule_recommendations(baskets_df(spark, b))
     report = rules.recommendation_report(inter.select("customer_id", "segment").distinct(), recs)
     rows = {r["customer_id"]: r["recommendations"] for r in report.collect()}
     assert len(rows) == 30
@@ -128,7 +128,7 @@ def test_recommendations_match_reference_sql_on_built_baskets(spark):
     inter = interactions_of(spark, b0, 0).unionByName(interactions_of(spark, b1, 1))
     mining = rules.mine_itemsets(baskets)
     pruned = rules.pruned_rules(rules.association_rules(mining.itemsets))
-    got = rules.rule_recommendations(inter, baskets).toPandas()
+    got = rules.rule_recommendations(baskets).toPandas()
     con = duckdb.connect()
     for name, df in (("purchased_sets", baskets), ("segment_interactions", inter),
                      ("frequent_itemsets", mining.itemsets), ("pruned_rules", pruned)):
@@ -139,3 +139,29 @@ def test_recommendations_match_reference_sql_on_built_baskets(spark):
     rules_want = con.sql(reference_sql.body("association_rules")).df()
     rules_got = rules.association_rules(mining.itemsets).toPandas()
     assert_same_rows(rules_got, rules_want, list(rules_want.columns))
+
+
+@pytest.mark.parametrize("chunk", [3, 4096])
+def test_ranks_follow_the_best_rule_that_fires(spark, monkeypatch, chunk):
+    from fractions import Fraction
+
+    from cartwise.operators import basket_bits
+    monkeypatch.setattr(basket_bits.recommend, "__defaults__", (chunk,))
+    draw = np.random.default_rng(2)
+    sets = {i: [x for x in "ABCDEFGH" if draw.random() < (0.6 if (i % 4 == "ABCDEFGH".index(x) // 2) else 0.12)]
+            for i in range(60)}
+    options = {"min_support": 0.05, "min_lift": 1.2}
+    mining = rules.mine_itemsets(baskets_df(spark, sets), 0.05)
+    fired = {}
+    for r in rules.pruned_rules(rules.association_rules(mining.itemsets, 1.2)).collect():
+        lift = Fraction(r["n_ac"] * r["n_baskets"], r["n_a"] * r["n_c"])
+        for customer, basket in sets.items():
+            for item in set(r["consequent"]) - set(basket) if set(r["antecedent"]) <= set(basket) else ():
+                fired[customer, item] = max(lift, fired.get((customer, item), 0))
+    want = []
+    for customer in {c for c, _ in fired}:
+        own = sorted((-lift, item) for (c, item), lift in fired.items() if c == customer)
+        want += [(customer, item, rank, round(float(-lift), 9)) for rank, (lift, item) in enumerate(own, 1)]
+    got = rules.ranked_recommendations(baskets_df(spark, sets), **options).collect()
+    assert len(want) > 20
+    assert sorted((r["customer_id"], r["item"], r["rank"], round(r["lift"], 9)) for r in got) == sorted(want)
