@@ -16,6 +16,7 @@ from cartwise.operators import profiling as prof
 from cartwise.operators import ratings as rt
 from cartwise.operators import evaluation as ev
 from cartwise.operators import factorization as fac
+from cartwise.operators import placement
 from cartwise.operators import predictors as pr
 from cartwise.operators import rules
 from cartwise.operators import segmentation as seg
@@ -99,6 +100,10 @@ def duplicate_line_report(spark, tables_dir):
     return prof.duplicate_line_report(io.raw(spark, tables_dir, "bill_lines"))
 
 
+def reconcile_export_totals(spark, tables_dir):
+    return prof.reconcile_export_totals(io.raw(spark, tables_dir, "bill_lines"))
+
+
 def late_line_report(spark, tables_dir):
     return prof.late_line_report(io.sales_lines(spark, tables_dir))
 
@@ -391,6 +396,25 @@ def segment_customers(spark, tables_dir):
     return seg.segment_customers(customer_features(spark, tables_dir))
 
 
+def segment_customers_scaled(spark, tables_dir):
+    """Segments on features scaled to 0-1, so that large amounts don't dominate."""
+    return seg.segment_customers(minmax_scaled_features(spark, tables_dir))
+
+
+def segment_new_customers(spark, tables_dir):
+    """The segment hand-off file with customers it lacked placed in the nearest segment."""
+    completed = placement.complete_segments(customer_features(spark, tables_dir),
+                                            io.card_clusters(spark, tables_dir))
+    path = io.output_path(spark, tables_dir, "handoff/completed_segments")
+    stage_files.write_stage_csv(completed, path)
+    return stage_files.read_stage_csv(spark, path, completed.schema)
+
+
+def segment_movements(spark, tables_dir):
+    return placement.segment_movements(io.sales_lines(spark, tables_dir),
+                                       placement.segment_centroids(label_features(spark, tables_dir)))
+
+
 def elbow_curve(spark, tables_dir):
     return seg.elbow_curve(customer_features(spark, tables_dir))
 
