@@ -18,6 +18,7 @@ from cartwise.operators import evaluation as ev
 from cartwise.operators import factorization as fac
 from cartwise.operators import placement
 from cartwise.operators import predictors as pr
+from cartwise.operators import recommenders
 from cartwise.operators import rules
 from cartwise.operators import segmentation as seg
 from cartwise.operators import similarity as sim
@@ -70,6 +71,13 @@ def merge_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_history(spark, path)
 
 
+def conform_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged history fit for counting by product: one spelling per name, gaps filled."""
+    columns = list(exports.HISTORY_COLUMNS)
+    columns.insert(columns.index("material") + 1, "material_code")
+    return io.product_lines(spark, tables_dir).select(*columns)
+
+
 # ---------------------------------------------------------------- profiling
 
 def table_overview(spark, tables_dir):
@@ -349,13 +357,13 @@ def item_cosine_similarity(spark, tables_dir):
 
 
 def item_similarity_recommendations(spark, tables_dir):
-    scores = pr.item_similarity_scores(_rated(spark, tables_dir), _unseen(spark, tables_dir))
-    return pr.top_n(scores).select("customer_id", "segment", "item", "score", "rank")
+    return recommenders.similar_items(io.ratings_table(spark, tables_dir)).select(
+        "customer_id", "segment", "item", "score", "rank")
 
 
 def slope_one_top10(spark, tables_dir):
-    est = slope_one(spark, tables_dir).withColumnRenamed("estimate", "score")
-    return pr.top_n(est).select("customer_id", "segment", "item", "score", "rank")
+    return recommenders.slope_one(io.ratings_table(spark, tables_dir)).select(
+        "customer_id", "segment", "item", "score", "rank")
 
 
 def slope_one_recommendation_report(spark, tables_dir):
@@ -390,6 +398,11 @@ def cross_validated_rmse(spark, tables_dir):
     return ev.cross_validated_rmse(rt.fold_assignment(io.ratings_table(spark, tables_dir)))
 
 
+def recommendation_backtest(spark, tables_dir, cutoff: str = "2019-07-01"):
+    """What each recommendation method would have got right from ``cutoff`` on."""
+    return recommenders.backtest(io.sales_lines(spark, tables_dir), io.card_clusters(spark, tables_dir), cutoff)
+
+
 # ---------------------------------------------------------------- segmentation
 
 def segment_customers(spark, tables_dir):

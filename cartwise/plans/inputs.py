@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import interactions as inter
+from cartwise.operators import products
 from cartwise.operators import ratings as rt
 from cartwise.session import cut_lineage, path_exists, work_path
 from cartwise.sources import exports
@@ -54,6 +55,23 @@ def legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.clean_legacy_lines(raw(spark, tables_dir, "legacy_bill_lines"))
 
 
+def product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged history with product codes and one spelling per name.
+
+    Stored once for all jobs, under a name that follows the files of both inputs.
+    """
+    version = "-".join(_input_version(spark, tables_dir, t) for t in ("bill_lines", "legacy_bill_lines"))
+    path = output_path(spark, tables_dir, f"product_lines/{version}")
+    if not path_exists(spark, f"{path}/conformed/_SUCCESS"):
+        code = ["material_code"]
+        merged = exports.merge_sales_history(
+            exports.clean_sales_lines(raw(spark, tables_dir, "bill_lines"), code),
+            exports.clean_legacy_lines(raw(spark, tables_dir, "legacy_bill_lines"), code), code)
+        exports.write_table(merged, f"{path}/merged")
+        exports.write_table(products.conform_names(spark.read.parquet(f"{path}/merged")), f"{path}/conformed")
+    return spark.read.parquet(f"{path}/conformed")
+
+
 def card_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw(spark, tables_dir, "card_clusters")
 

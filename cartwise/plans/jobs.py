@@ -1,5 +1,5 @@
-"""The three end-to-end jobs: segmentation, rule recommendations and
-collaborative-filtering recommendations.
+"""The end-to-end jobs: segmentation, recommendations by rules, by collaborative
+filtering and by all methods together, products to offer, and the sales forecast.
 
 Each job reads the input folder, writes its stage tables and its hand-off
 file below the shared work folder (replacing any earlier run), and returns
@@ -17,10 +17,14 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from cartwise.operators import evaluation as ev
 from cartwise.operators import factorization as fac
 from cartwise.operators import features as feat
+from cartwise.operators import forecasting
 from cartwise.operators import interactions as inter
+from cartwise.operators import placement
 from cartwise.operators import predictors as pr
+from cartwise.operators import products
 from cartwise.operators import profiling as prof
 from cartwise.operators import ratings as rt
+from cartwise.operators import recommenders
 from cartwise.operators import rules
 from cartwise.operators import segmentation as seg
 from cartwise.plans import inputs as io
@@ -111,3 +115,34 @@ def cf_recommendations_run(spark: SparkSession, tables_dir: str, n: int = 10,
     path = io.output_path(spark, tables_dir, "handoff/cf_recommendations")
     stage_files.write_stage_csv(report, path)
     return stage_files.read_stage_csv(spark, path, REPORT_SCHEMA)
+
+
+def combined_recommendations_run(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Place new customers in segments, run every recommendation method and write one list of
+    ``n`` never bought items for each customer."""
+    sales, clusters = io.sales_lines(spark, tables_dir), io.card_clusters(spark, tables_dir)
+    customers = cut_lineage(placement.complete_segments(feat.customer_features(sales), clusters))
+    combined = recommenders.combine(recommenders.every_method(sales, clusters), customers,
+                                    io.product_lines(spark, tables_dir), n)
+    path = io.output_path(spark, tables_dir, "handoff/combined_recommendations")
+    stage_files.write_stage_csv(combined, path)
+    return stage_files.read_stage_csv(spark, path, combined.schema).select(
+        "customer_id", "segment", "item", "rank", "methods")
+
+
+def recommended_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined recommendations as products of the customer's usual store, with prices."""
+    recommended = combined_recommendations_run(spark, tables_dir)
+    return products.choose_products(recommended, io.product_lines(spark, tables_dir),
+                                    products.latest_prices(io.raw(spark, tables_dir, "bill_lines")))
+
+
+def sales_forecast_run(spark: SparkSession, tables_dir: str, test_start: str = "2019-10-01",
+                       start: str = "2020-01-01") -> DataFrame:
+    """Forecast each segment's demand for the quarter from ``start``, and for the one from
+    ``test_start`` beside what was really sold."""
+    forecast = forecasting.forecast_demand(io.product_lines(spark, tables_dir), io.card_clusters(spark, tables_dir),
+                                           {test_start: True, start: False})
+    path = io.output_path(spark, tables_dir, "reports/sales_forecast")
+    exports.write_table(forecast, path)
+    return spark.read.parquet(path)

@@ -23,8 +23,8 @@ QUARANTINE_COLUMNS = ["source_table", "file", "row_no", "reason", "raw_value"]
 HISTORY_COLUMNS = ["source", *SALES_COLUMNS]
 
 
-def _project_current(bill_lines: DataFrame) -> DataFrame:
-    """Rename the current layout into the sales-line columns."""
+def _project_current(bill_lines: DataFrame, extra=()) -> DataFrame:
+    """Rename the current layout into the sales-line columns, with ``extra`` raw ones."""
     return bill_lines.select(
         "export_file", "row_no", "calendar_month", "billing_date",
         add_time_of_day(F.col("billing_date"), F.col("billing_time")).alias("billed_at"),
@@ -37,7 +37,7 @@ def _project_current(bill_lines: DataFrame) -> DataFrame:
         F.col("material_name").alias("material"),
         F.col("sales_qty").alias("qty"),
         F.col("gross_sales").alias("gross"),
-        "loaded_at",
+        "loaded_at", *extra,
     )
 
 
@@ -47,7 +47,7 @@ def accepted_rows(bill_lines: DataFrame) -> DataFrame:
                              & ~time_is_malformed(F.col("billing_time")))
 
 
-def deduplicate_lines(lines: DataFrame) -> DataFrame:
+def deduplicate_lines(lines: DataFrame, extra=()) -> DataFrame:
     """One row per sales line, in a single shuffle.
 
     Lines with a bill number and a position on the bill are keyed by them and the
@@ -68,13 +68,14 @@ def deduplicate_lines(lines: DataFrame) -> DataFrame:
                      F.when(keyed, F.col("line_seq")).alias("_k_seq"),
                      F.when(~keyed, F.col("export_file")).alias("_k_file"),
                      F.when(~keyed, F.col("row_no")).alias("_k_row"))
-            .agg(*[F.min_by(F.col(c), order).alias(c) for c in SALES_COLUMNS]))
-    return best.select(*SALES_COLUMNS)
+            .agg(*[F.min_by(F.col(c), order).alias(c) for c in [*SALES_COLUMNS, *extra]]))
+    return best.select(*SALES_COLUMNS, *extra)
 
 
-def clean_sales_lines(bill_lines: DataFrame) -> DataFrame:
-    """Clean sales lines from the current export layout (no I/O)."""
-    return deduplicate_lines(_project_current(accepted_rows(bill_lines)))
+def clean_sales_lines(bill_lines: DataFrame, extra=()) -> DataFrame:
+    """Clean sales lines from the current export layout (no I/O), with the ``extra``
+    raw columns behind the usual ones."""
+    return deduplicate_lines(_project_current(accepted_rows(bill_lines), extra), extra)
 
 
 def rejected_current_rows(bill_lines: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def quarantine_bad_lines(bill_lines: DataFrame, legacy: DataFrame) -> DataFrame:
     return rejected_current_rows(bill_lines).unionByName(rejected_legacy_rows(legacy))
 
 
-def clean_legacy_lines(legacy: DataFrame) -> DataFrame:
+def clean_legacy_lines(legacy: DataFrame, extra=()) -> DataFrame:
     """Legacy text-typed dumps in the clean sales-line schema.
 
     Exact copies (same file and row) count once; rows whose date cannot be
@@ -125,11 +126,11 @@ def clean_legacy_lines(legacy: DataFrame) -> DataFrame:
         F.col("material_name").alias("material"),
         F.col("sales_qty").cast("decimal(18,3)").alias("qty"),
         F.col("gross_sales").cast("decimal(18,2)").alias("gross"),
-        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"), *extra,
     )
 
 
-def merge_sales_history(current: DataFrame, legacy: DataFrame) -> DataFrame:
+def merge_sales_history(current: DataFrame, legacy: DataFrame, extra=()) -> DataFrame:
     """Upsert legacy and current clean lines into one history.
 
     A legacy line whose ``(bill_id, line_seq)`` was also delivered by the
@@ -140,9 +141,9 @@ def merge_sales_history(current: DataFrame, legacy: DataFrame) -> DataFrame:
     current_keys = (current.filter(F.col("bill_id").isNotNull())
                     .select("bill_id", "line_seq").distinct())
     legacy_only = legacy.join(current_keys, ["bill_id", "line_seq"], "left_anti")
-    return (current.select(F.lit("current").alias("source"), *SALES_COLUMNS)
+    return (current.select(F.lit("current").alias("source"), *SALES_COLUMNS, *extra)
             .unionByName(legacy_only.select(F.lit("legacy").alias("source"),
-                                            *SALES_COLUMNS)))
+                                            *SALES_COLUMNS, *extra)))
 
 
 def billing_month(df: DataFrame) -> DataFrame:
