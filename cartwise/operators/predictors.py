@@ -10,12 +10,14 @@ folds in the same jobs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cartwise.functions.columns import hash_unit
+from cartwise.operators.item_blocks import mean_deviation, nearest_mean, score_blocks
 from cartwise.operators.similarity import item_pair_moments, nearest_raters
 from cartwise.session import cut_lineage, materialize
 
@@ -117,17 +119,14 @@ def baseline_predictor(train: DataFrame, pairs: DataFrame, keys=("segment",), ep
 
 def slope_one(train: DataFrame, pairs: DataFrame, keys=("segment",)) -> DataFrame:
     """mu_u plus the mean deviation dev(i, j) over u's items j that share a
-    rater with i (Lemire and Maclachlan, 2005).  Deviations come from the
-    catalogue-bounded item-pair sums; each pair to score joins only its own
-    customer's ratings."""
+    rater with i (Lemire and Maclachlan, 2005).  The deviations form an item x item
+    matrix that is multiplied with blocks of customers."""
     keys = list(keys)
-    moments = item_pair_moments(train, keys)
-    dev = moments.select(*keys, F.col("item_a").alias("item"), F.col("item_b").alias("j"),
-                         ((F.col("sum_a") - F.col("sum_b")) / F.col("n")).alias("dev"))
-    mine = _ratings(train, keys).select(*keys, "customer_id", F.col("item").alias("j"))
+    dev = item_pair_moments(train, keys).select(
+        *keys, F.col("item_a").alias("item"), F.col("item_b").alias("j"),
+        ((F.col("sum_a") - F.col("sum_b")) / F.col("n")).alias("value"))
     p = pairs.select(*keys, "customer_id", "item")
-    devs = (p.join(mine, keys + ["customer_id"]).join(dev, keys + ["item", "j"])
-            .groupBy(*keys, "customer_id", "item").agg(F.avg("dev").alias("mean_dev")))
+    devs = score_blocks(train, p, dev, mean_deviation, keys).withColumnRenamed("score", "mean_dev")
     return _assemble(p, train, keys, devs,
                      known=F.col("mu_u") + F.coalesce(F.col("mean_dev"), F.lit(0.0)))
 
@@ -265,12 +264,7 @@ def item_similarity_scores(train: DataFrame, pairs: DataFrame, keys=("segment",)
     m = item_pair_moments(train, keys)
     denom = F.sqrt(F.col("sum_aa") * F.col("sum_bb"))
     sim = (m.select(*keys, F.col("item_a").alias("item"), F.col("item_b").alias("j"),
-                    F.when(denom > 0, F.col("sum_ab") / denom).otherwise(0.0).alias("sim"))
-           .filter(F.col("sim") > 0))
-    mine = _ratings(train, keys).select(*keys, "customer_id", F.col("item").alias("j"), "r")
-    cand = (pairs.select(*keys, "customer_id", "item").join(mine, keys + ["customer_id"])
-            .join(sim, keys + ["item", "j"]))
-    w = Window.partitionBy(*keys, "customer_id", "item").orderBy(F.col("sim").desc(), "j")
-    top = cand.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
-    return (top.groupBy(*keys, "customer_id", "item")
-            .agg((F.sum(F.col("sim") * F.col("r")) / F.sum("sim")).alias("score")))
+                    F.when(denom > 0, F.col("sum_ab") / denom).otherwise(0.0).alias("value"))
+           .filter(F.col("value") > 0))
+    return score_blocks(train, pairs.select(*keys, "customer_id", "item"), sim,
+                        partial(nearest_mean, k=k), keys)
