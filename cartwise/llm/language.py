@@ -7,18 +7,21 @@ judged by its character n-grams: the longest ones of which any is known decide.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cartwise.llm import tables
-from cartwise.llm.labelled import fold, training_rows
+from cartwise.llm.labelled import fold
 from cartwise.llm.words import ALPHANUMERIC, mix, sequences, word_blocks
 
 FOLDS, HELD_OUT = 3, 1
-TRAINING_DOCUMENTS = 4_000
+TRAINING_DOCUMENTS = 1_000   # of each language
+PRIOR = 1_000                # words that every language is given in the proportions of all languages
 GRAMS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 
@@ -90,15 +93,21 @@ class LanguageModel:
 
 
 def learn_languages(documents: DataFrame) -> LanguageModel:
-    """Word and n-gram frequencies of the languages in a bounded sample of the
-    documents outside the held-out fold.  Rows without text or ``lang`` teach
-    nothing."""
+    """Word and n-gram frequencies of the languages in a sample of the documents outside the
+    held-out fold, at most ``TRAINING_DOCUMENTS`` of each language, so that a rare language
+    is learned like any other.  Rows without text or ``lang`` teach nothing."""
     known = documents.filter("text is not null and lang is not null")
-    chosen = training_rows(known, known.select("doc_id", F.lit(1).alias("known")), "known", FOLDS,
-                           HELD_OUT, TRAINING_DOCUMENTS).select("doc_id")
+    # The limit on the rank is applied before the shuffle, so no language gathers in one task
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (known.filter(fold("doc_id", FOLDS) != HELD_OUT).select("doc_id", "lang")
+              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= TRAINING_DOCUMENTS)
+              .select("doc_id"))
     sample = tables.stored(known.select("doc_id", "text", "lang").join(
         F.broadcast(chosen.distinct()), "doc_id"), "language-sample")
-    names = sorted(r.lang for r in sample.select("lang").distinct().collect())
+    sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    names = sorted(sizes)
+    if not names:
+        return LanguageModel([], {})
 
     def count(batches):
         for batch in batches:
@@ -123,17 +132,21 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
                              pa.array(np.full(len(keys), i, np.int32)), pa.array(total)],
                             ["length", "key", "lang", "n"])
 
+    # Chance finds are left out: up to two in a full sample, fewer in a smaller one
+    telling = reduce(lambda a, b: a | b, [F.col(f"n{i}") * TRAINING_DOCUMENTS > 2 * sizes[name]
+                                          for i, name in enumerate(names)])
     counts = sample.select("text", "lang").mapInArrow(count, "length int, key long, lang int, n long") \
         .groupBy("length", "key").agg(*(F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0))
-                                        .alias(f"n{i}") for i in range(len(names))), F.sum("n").alias("n")) \
-        .filter("n > 2").toPandas()
+                                        .alias(f"n{i}") for i in range(len(names)))) \
+        .filter(telling).toPandas()
     known_keys = {}
     for length in (0, *GRAMS):
         rows = counts[counts["length"] == length]
         keys = rows["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         n = rows[[f"n{i}" for i in range(len(names))]].to_numpy(float)[order]
-        votes = np.log((n + 0.5) / (n.sum(axis=0) + 1)) if len(n) else n
+        usual = PRIOR * n.sum(axis=1, keepdims=True) / max(n.sum(), 1)
+        votes = np.log((n + usual) / (n.sum(axis=0) + PRIOR)) if len(n) else n
         if len(n):
             votes = votes - votes.max(axis=1, keepdims=True)
         known_keys[length] = (keys[order], votes.astype(np.float32))

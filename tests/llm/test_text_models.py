@@ -71,6 +71,22 @@ def test_languages_of_held_out_documents(spark, tables):
     assert right > 0.99
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    """Made-up languages: each draws its words from a list of its own, and some shared names."""
+    draw = np.random.default_rng(2)
+    words = {lang: ["".join(draw.choice(list(letters), 5)) for _ in range(300)] + ["berlin", "paris"]
+             for lang, letters in (("aa", "abcdefgh"), ("bb", "ghijklmn"))}
+    rows = [(i, lang, " ".join(draw.choice(words[lang], 40)))
+            for i, lang in enumerate(["aa"] * 1500 + ["bb"] * 12)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    got = language.name_languages(documents, language.learn_languages(documents))
+    right = {r.lang: r.right for r in got.groupBy("lang").agg(
+        F.avg((F.col("lang") == F.col("lang_pred")).cast("int")).alias("right")).collect()}
+    assert right == {"aa": 1.0, "bb": 1.0}
+    nothing = language.learn_languages(documents.withColumn("lang", F.lit(None).cast("string")))
+    assert {r.lang_pred for r in language.name_languages(documents, nothing).collect()} == {"und"}
+
+
 def test_context_predicts_words(spark):
     """Invented texts in which a word follows from its neighbours."""
     ordered = " ".join("one two three four five six".split() * 30)
