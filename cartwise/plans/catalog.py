@@ -32,11 +32,10 @@ def ingest_sales_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the current exports into the clean sales-line table.
 
     Writes the clean lines partitioned by billing month and the quarantine
-    table beside them; rerunning replaces both with the same rows.
+    table beside them; later jobs read the newest complete load.
     """
     bill_lines = io.raw(spark, tables_dir, "bill_lines")
-    clean_path = io.sales_lines_path(spark, tables_dir)
-    exports.write_sales_table(exports.clean_sales_lines(bill_lines), clean_path)
+    clean_path = io.load_sales_lines(spark, tables_dir)
     exports.write_table(exports.rejected_current_rows(bill_lines),
                         io.output_path(spark, tables_dir, "quarantine/bill_lines"))
     return exports.read_sales_table(spark, clean_path)
@@ -66,7 +65,7 @@ def merge_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     whose lines have changed since the last run are written."""
     merged = exports.merge_sales_history(io.sales_lines(spark, tables_dir),
                                          io.legacy_lines(spark, tables_dir))
-    path = io.output_path(spark, tables_dir, "sales_history")
+    path = io.table_folder(spark, tables_dir, "sales_history")
     exports.upsert_history(merged, path)
     return exports.read_history(spark, path)
 
@@ -171,9 +170,7 @@ def card_item_frequency(spark, tables_dir):
 
 def segment_interactions(spark, tables_dir):
     """Per-card class counts with their segment, written as a stage table."""
-    path = io.output_path(spark, tables_dir, "interactions")
-    exports.write_table(io.interactions(spark, tables_dir), path, partition_by=["segment"])
-    return spark.read.parquet(path).select("customer_id", "item", "segment", "freq")
+    return io.stored_interactions(spark, tables_dir)
 
 
 def purchase_flags(spark, tables_dir):

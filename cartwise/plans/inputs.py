@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import interactions as inter
 from cartwise.operators import products
 from cartwise.operators import ratings as rt
-from cartwise.session import cut_lineage, path_exists, work_path
+from cartwise.session import complete_folders, cut_lineage, new_version, work_path
 from cartwise.sources import exports
 from cartwise.sources.tables import read_table, table_path
 
@@ -19,12 +19,17 @@ def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Folder of one stage table for the inputs in ``tables_dir``."""
+def table_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder with all versions of one stage table for the inputs in ``tables_dir``."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     return work_path(spark, f"tables-{tag}", name)
 
 
+def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A new folder for one run's version of a stage table."""
+    return new_version(table_folder(spark, tables_dir, name))
+
+
 def _input_version(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A short name for the present files of an input table: their names, sizes and
     times.  File contents aren't read."""
@@ -35,8 +40,15 @@ def _input_version(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def sales_lines_path(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the clean sales lines loaded from the exports as they are now."""
-    return output_path(spark, tables_dir, f"sales_lines/{_input_version(spark, tables_dir, 'bill_lines')}")
+    """Folder for the clean sales lines loaded from the exports as they are now."""
+    return table_folder(spark, tables_dir, f"sales_lines/{_input_version(spark, tables_dir, 'bill_lines')}")
+
+
+def load_sales_lines(spark: SparkSession, tables_dir: str) -> str:
+    """Load the exports and return the folder of the stored lines."""
+    path = new_version(sales_lines_path(spark, tables_dir))
+    exports.write_sales_table(exports.clean_sales_lines(raw(spark, tables_dir, "bill_lines")), path)
+    return path
 
 
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +57,8 @@ def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     They are loaded once for all jobs.  A change to the exports gives the table
     another name, so that a stale one is never read.
     """
-    path = sales_lines_path(spark, tables_dir)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        exports.write_sales_table(exports.clean_sales_lines(raw(spark, tables_dir, "bill_lines")), path)
-    return exports.read_sales_table(spark, path)
+    loaded = complete_folders(spark, f"{sales_lines_path(spark, tables_dir)}/*")
+    return exports.read_sales_table(spark, loaded[-1] if loaded else load_sales_lines(spark, tables_dir))
 
 
 def legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,15 +71,18 @@ def product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     Stored once for all jobs, under a name that follows the files of both inputs.
     """
     version = "-".join(_input_version(spark, tables_dir, t) for t in ("bill_lines", "legacy_bill_lines"))
-    path = output_path(spark, tables_dir, f"product_lines/{version}")
-    if not path_exists(spark, f"{path}/conformed/_SUCCESS"):
+    folder = table_folder(spark, tables_dir, f"product_lines/{version}")
+    stored = complete_folders(spark, f"{folder}/*/conformed")
+    if not stored:
+        path = new_version(folder)
         code = ["material_code"]
         merged = exports.merge_sales_history(
             exports.clean_sales_lines(raw(spark, tables_dir, "bill_lines"), code),
             exports.clean_legacy_lines(raw(spark, tables_dir, "legacy_bill_lines"), code), code)
         exports.write_table(merged, f"{path}/merged")
         exports.write_table(products.conform_names(spark.read.parquet(f"{path}/merged")), f"{path}/conformed")
-    return spark.read.parquet(f"{path}/conformed")
+        stored = [f"{path}/conformed"]
+    return spark.read.parquet(stored[-1])
 
 
 def card_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +98,14 @@ def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       card_clusters(spark, tables_dir))
 
 
+def stored_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The interactions, written as a stage table with a folder for each segment."""
+    path = output_path(spark, tables_dir, "interactions")
+    found = interactions(spark, tables_dir)
+    exports.write_table(found, path, partition_by=["segment"])
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
 def active(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inter.active_interactions(item_frequency(spark, tables_dir),
                                      card_clusters(spark, tables_dir))

@@ -2,7 +2,7 @@
 filtering and by all methods together, products to offer, and the sales forecast.
 
 Each job reads the input folder, writes its stage tables and its hand-off
-file below the shared work folder (replacing any earlier run), and returns
+file to new folders below the shared work folder, and returns
 the hand-off rows as a DataFrame read back from the written file.
 """
 
@@ -63,12 +63,7 @@ def segment_customers_run(spark: SparkSession, tables_dir: str, k: int = 5,
 def rule_recommendations_run(spark: SparkSession, tables_dir: str, min_support: float = 0.06,
                              max_len: int = 4, min_lift: float = 5.0) -> DataFrame:
     """Count purchases, attach segments, mine every segment, write the report."""
-    clusters = io.card_clusters(spark, tables_dir)
-    interactions_path = io.output_path(spark, tables_dir, "interactions")
-    exports.write_table(inter.segment_interactions(io.item_frequency(spark, tables_dir), clusters),
-                        interactions_path, partition_by=["segment"])
-    interactions = spark.read.parquet(interactions_path).select("customer_id", "item", "segment",
-                                                                "freq")
+    interactions = io.stored_interactions(spark, tables_dir)
     baskets = inter.purchased_sets(interactions)
     recs = rules.rule_recommendations(baskets, min_support=min_support, max_len=max_len,
                                       min_lift=min_lift)

@@ -9,6 +9,7 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -63,10 +64,20 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Does a file or folder exist, on whatever storage the path names?"""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+def new_version(path: str) -> str:
+    """A new folder below ``path`` for one write; the names sort by time.
+
+    Jobs never replace or delete what an earlier run wrote: every write goes to
+    a folder of its own, and readers choose among the complete ones.
+    """
+    return f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write has ended, sorted by name."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
 
 
 def cut_lineage(df):

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartwise.functions.columns import (add_time_of_day, is_subtotal,
                                         parse_card_text, parse_legacy_date,
                                         time_is_malformed)
-from cartwise.session import path_exists
+from cartwise.session import complete_folders, new_version
 from cartwise.sources.schemas import SALES_COLUMNS, SALES_LINES
 
 QUARANTINE_COLUMNS = ["source_table", "file", "row_no", "reason", "raw_value"]
@@ -151,17 +151,13 @@ def billing_month(df: DataFrame) -> DataFrame:
 
 
 def write_sales_table(df: DataFrame, path: str) -> None:
-    """Write sales lines as Parquet partitioned by billing month.
+    """Write sales lines to the new folder ``path``, as Parquet partitioned by billing month.
 
-    The whole table is replaced, so a rerun or a restart after a failed run
-    leaves exactly one copy of every line.  Rows are rebalanced by month, which
-    gives few files of even size instead of one per task and month.
+    Rows are rebalanced by month, which gives few files of even size instead of
+    one per task and month.
     """
     (billing_month(df).hint("rebalance", "billing_month")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy("billing_month")
-     .parquet(path))
+     .write.partitionBy("billing_month").parquet(path))
 
 
 def read_sales_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
@@ -171,40 +167,43 @@ def read_sales_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
     return df.select(*(columns or df.columns))
 
 
-def stored_sales_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Sales lines stored by micro-batch, with ``billing_month`` and ``batch_id``."""
-    schema = StructType([*SALES_LINES.fields, StructField("billing_month", StringType()),
-                         StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(path)
+MONTHS = "billing_month string, lines long, digest long, version string"
+
+
+def _current_months(spark: SparkSession, path: str) -> dict | None:
+    """The rows of the newest list of months by month; None before the first load."""
+    lists = complete_folders(spark, f"{path}/months/*")
+    if not lists:
+        return None
+    return {r["billing_month"]: r for r in spark.read.schema(MONTHS).parquet(lists[-1]).collect()}
 
 
 def upsert_history(history: DataFrame, path: str) -> list:
-    """Bring the stored history at ``path`` up to date and return the months rewritten.
+    """Bring the stored history at ``path`` up to date and return the months written.
 
-    Beside the table lies a digest of every billing month's rows.  Only months whose
-    digest has changed are written; a rerun over the same lines writes none.
+    A list of months gives each one's row count, digest and the version folder that
+    holds its lines.  Only months whose digest has changed are written, to a new
+    version; a rerun over the same lines writes nothing.  The new list comes last,
+    so that readers see either the old history or the new one, also if a run fails.
     """
     spark = history.sparkSession
     history = billing_month(history)
     rows = F.xxhash64(*[F.col(c) for c in HISTORY_COLUMNS])
-    digests = history.groupBy("billing_month").agg(
-        F.count(F.lit(1)).alias("lines"), F.bit_xor(rows).alias("digest"))
-    months = {r["billing_month"]: (r["lines"], r["digest"]) for r in digests.collect()}
-    known = {}
-    if path_exists(spark, f"{path}/months/_SUCCESS"):
-        known = {r["billing_month"]: (r["lines"], r["digest"])
-                 for r in spark.read.schema(digests.schema).parquet(f"{path}/months").collect()}
-    changed = [m for m in months if known.get(m) != months[m]]
-    if not changed and known.keys() == months.keys():
+    months = {r["billing_month"]: (r["lines"], r["digest"]) for r in history.groupBy("billing_month").agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(rows).alias("digest")).collect()}
+    stored = _current_months(spark, path)
+    known = {m: (r["lines"], r["digest"]) for m, r in (stored or {}).items()}
+    if stored is not None and known == months:
         return []
-    gone = not known or known.keys() - months.keys()
-    if gone:  # a first load, or months without lines any more: replace the table
-        changed = list(months)
-    touched = F.coalesce("billing_month", F.lit("")).isin([m or "" for m in changed])
-    (history.filter(touched).hint("rebalance", "billing_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if gone else "dynamic")
-     .partitionBy("billing_month").parquet(f"{path}/lines"))
-    write_table(spark.createDataFrame([(m, *v) for m, v in months.items()], digests.schema), f"{path}/months")
+    changed = [m for m in months if known.get(m) != months[m]]
+    folder = new_version(f"{path}/lines")
+    if changed:
+        touched = F.coalesce("billing_month", F.lit("")).isin([m or "" for m in changed])
+        write_sales_table(history.filter(touched), folder)
+    version = folder.rsplit("/", 1)[1]
+    write_table(spark.createDataFrame(
+        [(m, *v, version if m in changed else stored[m]["version"]) for m, v in months.items()], MONTHS),
+        new_version(f"{path}/months"))
     return changed
 
 
@@ -212,12 +211,16 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history stored by ``upsert_history``."""
     schema = StructType([StructField("source", StringType()), *SALES_LINES.fields,
                          StructField("billing_month", StringType())])
-    return spark.read.schema(schema).parquet(f"{path}/lines").select(*HISTORY_COLUMNS)
-
-
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace a Parquet table at ``path``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    by_version = {}
+    for month, row in (_current_months(spark, path) or {}).items():
+        by_version.setdefault(row["version"], []).append(month or "")
+    out = spark.createDataFrame([], schema)
+    for version, months in sorted(by_version.items()):
+        lines = spark.read.schema(schema).parquet(f"{path}/lines/{version}")
+        out = out.unionByName(lines.filter(F.coalesce("billing_month", F.lit("")).isin(months)))
+    return out.select(*HISTORY_COLUMNS)
+
+
+def write_table(df: DataFrame, path: str, partition_by=()) -> None:
+    """Write a Parquet table to the new folder ``path``."""
+    df.write.partitionBy(*partition_by).parquet(path)

@@ -3,11 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartwise.plans import inputs
 from cartwise.session import fresh_work_path
-from cartwise.sources import exports
+from cartwise.sources import exports, stage_files
 from cartwise.sources.schemas import BILL_LINES
 
 
@@ -58,3 +60,23 @@ def test_only_changed_months_are_rewritten(spark):
         assert stored.count() == table.count() and stored.exceptAll(table).isEmpty()
     assert exports.upsert_history(history.limit(0), path) == []
     assert exports.read_history(spark, path).isEmpty()
+
+
+def test_no_write_replaces_earlier_files(spark):
+    table = spark.range(3)
+    path = fresh_work_path(spark, "write-test")
+    exports.write_table(table, path)
+    for write in (exports.write_table, stage_files.write_stage_csv):
+        with pytest.raises(AnalysisException):
+            write(table.limit(1), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_a_load_that_did_not_end_is_not_read(spark):
+    folder = fresh_work_path(spark, "exports-test")
+    bill_lines(spark, [("a", 0, 1, 1, 2)]).write.parquet(f"{folder}/bill_lines.parquet")
+    # Made up for the test: the files of a load that broke off, without its end marker
+    broken = inputs.sales_lines_path(spark, folder) + "/99990101T000000000000-0"
+    exports.clean_sales_lines(bill_lines(spark, [("b", 0, 2, 1, 2)])).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(broken)
+    assert [r.export_file for r in inputs.sales_lines(spark, folder).collect()] == ["a"]
