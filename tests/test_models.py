@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cartwise.operators import factorization as fac
 from cartwise.operators import predictors as pr
 from cartwise.operators import ratings as rt
 from cartwise.operators import similarity as sim
@@ -116,3 +117,33 @@ def test_split_is_repeatable_and_near_quarter(spark):
     assert abs(len(a) / 4000 - 0.25) < 0.03
     folds = np.bincount([r["fold"] for r in rt.fold_assignment(df).collect()])
     assert len(folds) == 3 and folds.min() > 1100
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up ratings by two tastes: customers like the items of their own taste.  A fifth
+    of the pairs is held out."""
+    rng = np.random.default_rng(8)
+    rows = [(s, 100 * s + c, f"i{i:02d}", 4.5 if (c + s) % 2 == i % 2 else 1.5, bool(rng.random() < 0.2))
+            for s in range(2) for c in range(40) for i in range(20)]
+    df = spark.createDataFrame(rows, "segment int, customer_id long, item string, rating double, held boolean")
+    return df.filter("not held").drop("held").cache(), df.filter("held").drop("held").cache()
+
+
+@pytest.mark.parametrize("model", [fac.svd_plus_plus, fac.biased_factorization,
+                                   fac.nonnegative_factorization, fac.co_clustering])
+def test_factor_models_find_planted_tastes(planted, model):
+    train, held = planted
+    found = model(train, held).join(held, ["segment", "customer_id", "item"]).collect()
+    assert len(found) == held.count()
+    error = np.sqrt(np.mean([(r["estimate"] - r["rating"]) ** 2 for r in found]))
+    assert error < 0.75  # the baseline's error is about 1.5
+
+
+def test_svd_plus_plus_does_not_depend_on_blocks(spark, planted):
+    train, held = planted
+    stranger = spark.createDataFrame([(0, 999, "i01", 0.0), (0, 1, "new", 0.0)], held.schema)
+    one, many = ({(r["customer_id"], r["item"]): r["estimate"] for r in fac.svd_plus_plus(
+        train, held.union(stranger), epochs=3, block=size).collect()} for size in (10_000, 100))
+    assert one.keys() == many.keys() and len(one) == held.count() + 2
+    assert all(one[k] == pytest.approx(many[k], abs=1e-9) for k in one)
