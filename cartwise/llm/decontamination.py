@@ -8,6 +8,7 @@ some test strings; those are compared with the text word by word.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.llm import tables
-from cartwise.llm.words import ALPHANUMERIC, Words, find_words, sequences, word_blocks
+from cartwise.llm.words import ALPHANUMERIC, Words, sequences, word_blocks
 
 WINDOW = 13
 # Items are searched for in groups of about this many bytes of text, one pass
-# over the documents each, so that what every task holds stays bounded.
-ITEM_BYTES = 32 << 20
+# over the documents each, so that what a task holds stays bounded.
+ITEM_BYTES = 16 << 20
 STRETCH = 1024  # words that one of the parallel searches of a block covers
 
 
@@ -31,39 +32,61 @@ class Patterns:
     """Test strings of one length, sorted by their last block of words."""
 
     length: int
-    words: np.ndarray     # a row of word hashes for each string
+    words: np.ndarray     # hashes of all items' words
+    start: np.ndarray     # index of each string's first word
     item: np.ndarray
     ending: np.ndarray    # hash of the last block
     blocks: np.ndarray    # all blocks, sorted
     shift: np.ndarray     # jump allowed at each of them
 
 
+def _ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count[i]`` consecutive numbers from ``begin[i]`` on, for every i."""
+    return np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+
+
 def compile_patterns(texts: list[str | None], window: int) -> list[Patterns]:
-    """Windows of all items; an item of fewer words is one window."""
-    found = find_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
-    by_length: dict[int, list] = {}
-    for item in range(len(texts)):
-        own = found.hash[found.first[item]:found.first[item + 1]]
-        if len(own):
-            length = min(window, len(own))
-            rows = np.lib.stride_tricks.sliding_window_view(own, length)
-            by_length.setdefault(length, []).append((rows, np.full(len(rows), item)))
+    """Windows of all items; an item of fewer words is one window.
+
+    Windows are places in one list of words, so memory grows with the words of the
+    items, not with the words of all their windows.
+    """
+    found = [(w.hash, np.diff(w.first))
+             for _, _, w in word_blocks(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)]
+    if not found:
+        return []
+    words, count = (np.concatenate(x) for x in zip(*found, strict=True))
+    first, lengths = np.cumsum(count) - count, np.minimum(count, window)
     out = []
-    for length, parts in sorted(by_length.items()):
-        words, item = (np.concatenate(x) for x in zip(*parts, strict=True))
-        size = min(2, length)
-        blocks = np.stack([sequences(np.ascontiguousarray(words[:, i:i + size]).ravel(), size)[::size]
-                           for i in range(length - size + 1)], axis=1)
-        order = np.argsort(blocks[:, -1], kind="stable")
-        distance = np.broadcast_to(np.arange(length - size, -1, -1), blocks.shape).ravel()
-        flat = blocks.ravel()
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        items = np.flatnonzero(lengths == length)
+        begin, n, size = first[items], count[items], min(2, length)
+        blocks = sequences(words, size)
+        start = _ranges(begin, n - length + 1)
+        ending = blocks[start + length - size]
+        order = np.argsort(ending, kind="stable")
+        # How far a block is, at least, from the end of a window that holds it
+        place = _ranges(begin, n - size + 1)
+        distance = np.maximum(length - size - (place - np.repeat(begin, n - size + 1)), 0)
+        flat = blocks[place]
         ranked = np.lexsort((distance, flat))
-        first = np.r_[True, flat[ranked][1:] != flat[ranked][:-1]]
-        out.append(Patterns(length, words[order], item[order], blocks[order, -1],
-                            flat[ranked][first], distance[ranked][first]))
+        new = np.r_[True, flat[ranked][1:] != flat[ranked][:-1]]
+        out.append(Patterns(length, words, start[order], np.repeat(items, n - length + 1)[order],
+                            ending[order], flat[ranked][new], distance[ranked][new]))
     return out
 
 
+_compiled: dict[str, list[Patterns]] = {}
+
+
+def _patterns_of(name: str, texts: list[str | None], window: int) -> list[Patterns]:
+    """Compile a group of items once for all tasks of a worker; only the last one is held."""
+    if name not in _compiled:
+        _compiled.clear()
+        _compiled[name] = compile_patterns(texts, window)
+    return _compiled[name]
+
+
 def search(words: Words, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
     """(first word, item) of every occurrence within a row."""
     length, size = patterns.length, min(2, patterns.length)
@@ -88,7 +111,7 @@ def search(words: Words, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
     tried = np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
     same = np.ones(len(start), bool)
     for i in range(length):
-        same[same] = words.hash[start[same] + i] == patterns.words[tried[same], i]
+        same[same] = words.hash[start[same] + i] == patterns.words[patterns.start[tried[same]] + i]
     start, tried = start[same], tried[same]
     row = np.searchsorted(words.first, start, "right") - 1
     inside = start + length <= words.first[row + 1]
@@ -100,12 +123,11 @@ HIT = pa.struct([("at", pa.int64()), ("n", pa.int32()), ("item", pa.string())])
 
 def _scan(group, window: int):
     """Task function: add the occurrences of a group of items to ``hits``."""
-    compiled = []
+    name = uuid.uuid4().hex
 
     def run(batches):
         ids, texts = group.value
-        if not compiled:
-            compiled.extend(compile_patterns(texts, window))
+        compiled = _patterns_of(name, texts, window)
         for batch in batches:
             hits, n_words = batch["hits"].to_pylist(), []
             for begin, _, words in word_blocks(batch["text"], ALPHANUMERIC, lower=True):
@@ -161,7 +183,13 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
     for number in range(groups):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(groups)) == number).collect()
         group = spark.sparkContext.broadcast(([r.id for r in rows], [r.text for r in rows]))
-        out = out.mapInArrow(_scan(group, window), out.schema)
+        found = out.mapInArrow(_scan(group, window), out.schema)
+        if number + 1 < groups:  # one group after the other, so that tasks hold only one
+            found = tables.stored(found, "benchmark-hits")
+            group.destroy()
+            if number:
+                tables.discard(out)
+        out = found
     hit = F.when(F.size("hits") > 0, _covered("hits")).otherwise(F.lit(0).cast("long"))
     return out.withColumn("n_hit", hit).select(
         *kept, "n_words", "n_hit",

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from weakref import WeakKeyDictionary
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.session import fresh_work_path
+from cartwise.session import discard, stored
+
+__all__ = ["discard", "put_back", "read", "set_aside", "stored"]
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,24 +25,3 @@ def put_back(columns: list[str], *used: str) -> list[Column]:
     """The ``columns`` that a table had before ``set_aside``, in their order."""
     return [F.col(name) if name in used else F.col("others")[f"c{at}"].alias(name)
             for at, name in enumerate(columns)]
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back: later
-    steps start from the files, also after executors are lost."""
-    spark = df.sparkSession
-    path = fresh_work_path(spark, name)
-    df.write.parquet(path)
-    out = spark.read.schema(df.schema).parquet(path)
-    _paths[out] = path
-    return out
-
-
-_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-def discard(*dfs: DataFrame) -> None:
-    """Delete tables written by ``stored`` that nothing reads any more."""
-    for df in dfs:
-        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_paths.pop(df))
-        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,8 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
-from cartwise.llm.decontamination import drop_contaminated, find_benchmark_passages
+from cartwise.llm.decontamination import compile_patterns, drop_contaminated, find_benchmark_passages
 
 WORDS = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -56,3 +57,12 @@ def test_groups_of_items_find_the_same(spark, monkeypatch):
     monkeypatch.setattr("cartwise.llm.decontamination.ITEM_BYTES", 1000)
     row = find_benchmark_passages(df, bench).first()
     assert (row["items"], row.n_hit) == (["20", "3"], 40)
+
+
+def test_memory_grows_with_the_words_of_the_items():
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(1000)) for i in range(400)]
+    tracemalloc.start()
+    compile_patterns(texts, 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250 * 400_000  # bytes for each word; a copy of every window would take more
