@@ -97,11 +97,16 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     held-out fold, at most ``TRAINING_DOCUMENTS`` of each language, so that a rare language
     is learned like any other.  Rows without text or ``lang`` teach nothing."""
     known = documents.filter("text is not null and lang is not null")
-    # The limit on the rank is applied before the shuffle, so no language gathers in one task
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.filter(fold("doc_id", FOLDS) != HELD_OUT).select("doc_id", "lang")
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= TRAINING_DOCUMENTS)
-              .select("doc_id"))
+    rows = known.filter(fold("doc_id", FOLDS) != HELD_OUT).select(
+        "doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    # The first places of a language are ranked.  Those that can't be among them, by its
+    # number of documents, are left out before, so that few rows of it meet in a task.
+    share = F.col("place") / F.lit(2.0 ** 64) + 0.5
+    near = rows.join(F.broadcast(rows.groupBy("lang").count()), "lang") \
+        .filter(share * F.col("count") <= 4 * TRAINING_DOCUMENTS)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = near.withColumn("rank", F.row_number().over(order)) \
+        .filter(F.col("rank") <= TRAINING_DOCUMENTS).select("doc_id")
     sample = tables.stored(known.select("doc_id", "text", "lang").join(
         F.broadcast(chosen.distinct()), "doc_id"), "language-sample")
     sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
