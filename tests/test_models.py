@@ -50,6 +50,47 @@ def test_msd_similarity_blocks_agree(train):
     assert one == many
 
 
+def test_neighbour_means_give_one_row_per_pair_in_any_blocks(spark):
+    # Made-up ratings; whole numbers give many equal similarities.
+    rng = np.random.default_rng(5)
+    ratings = np.where(rng.random((60, 12)) < 0.6, rng.integers(1, 4, (60, 12)), 0)
+    train = spark.createDataFrame([(0, c, f"i{i:02d}", float(ratings[c, i])) for c, i in np.argwhere(ratings).tolist()],
+                                  "segment int, customer_id long, item string, rating double")
+    pairs = spark.createDataFrame([(0, c, f"i{i:02d}") for c, i in np.argwhere(ratings == 0).tolist()],
+                                  "segment int, customer_id long, item string")
+    levels = spark.createDataFrame([(0, c, 0.5, 2.0) for c in range(60)],
+                                   "segment int, customer_id long, shift double, scale double")
+    expected = {}
+    for u, i in np.argwhere(ratings == 0).tolist():
+        near = []
+        for v in np.flatnonzero(ratings[:, i]).tolist():
+            both = (ratings[u] > 0) & (ratings[v] > 0)
+            if both.any():
+                near.append((-1 / (1 + np.mean((ratings[u] - ratings[v])[both] ** 2)), v))
+        sims, raters = zip(*sorted(near)[:5], strict=True)
+        expected[u, f"i{i:02d}"] = np.average([(ratings[v, i] - 0.5) / 2 for v in raters], weights=np.negative(sims))
+    for block_size in (7, 1000):
+        rows = sim.neighbour_means(train, pairs, levels, k=5, block_size=block_size).collect()
+        assert len(rows) == len(expected)
+        assert {(r["customer_id"], r["item"]): r["neighbours"] for r in rows} == pytest.approx(expected)
+
+
+def test_nearest_raters_do_not_depend_on_slices():
+    rng = np.random.default_rng(6)
+    s = rng.integers(0, 8, 3000) / 8
+    rated, value, want = rng.random((6, 3000)) < 0.3, rng.random((6, 3000)), np.array([1, 4, 5])
+    found = []
+    for size in (3000, 700):
+        sims, values = np.zeros((2, 3, 40))
+        for at in range(0, 3000, size):
+            part = slice(at, at + size)
+            sim._add_nearest(sims, values, s[part], rated[:, part], value[:, part], want)
+        found.append((sims, values))
+    assert np.array_equal(found[0], found[1])
+    best = [j for j in np.argsort(-s, kind="stable") if rated[4, j]][:40]
+    assert np.array_equal(found[0][1][1], value[4, best])
+
+
 def test_unknown_item_falls_back_to_mean(spark, train):
     p = spark.createDataFrame([(0, 3, "zz")], "segment int, customer_id long, item string")
     for model in (pr.knn_basic, pr.slope_one):
