@@ -36,6 +36,13 @@ def test_lines_without_a_full_bill_key_are_all_kept(spark):
     assert sorted(map(tuple, got)) == [("a", 0), ("a", 1), ("a", 2), ("a", 3), ("b", 3), ("b", 4)]
 
 
+def test_cleaning_carries_each_line_once(spark):
+    # Every aggregate brings its own copy of the load order to the shuffle.
+    lines = exports.clean_sales_lines(bill_lines(spark, [("a", 0, 10, 1, 2)]))
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    assert plan.count("min(") + plan.count("min_by(") == 1
+
+
 def test_stored_lines_follow_their_exports(spark):
     folder = fresh_work_path(spark, "exports-test")
     for rows, expected in [([("a", 0, 1, 1, 2)], 1), ([("b", 0, 2, 1, 3), ("b", 1, 2, 2, 3)], 3)]:
