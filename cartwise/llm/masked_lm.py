@@ -6,8 +6,9 @@ sum of the log-probabilities of all words is the text's pseudo-likelihood.
 
 All distinct words are counted in a stored table.  The most frequent ones are
 classes of their own, the others share classes.  Tasks know the counts of frequent
-words by heart; a join looks up the others.  Every task trains on words masked in
-its own documents; the results are averaged after each round.
+words by heart; a join looks up the others.  Every task trains on its own documents,
+with each of their words masked in one of the rounds; the results are averaged after
+each round.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import tables
-from cartwise.llm.words import SPACED, mix, word_blocks
+from cartwise.llm.words import SPACED, Words, mix, word_blocks
 
 KNOWN = 1 << 16                 # most frequent words, whose counts every task has
 GATHERED = 1 << 21              # words that a task counts at a time
@@ -29,8 +30,7 @@ FREQUENT, RARE = 64, 64         # classes of one word, and of many
 CLASSES = FREQUENT + RARE
 REACH = (-3, -2, -1, 1, 2, 3)   # places of the context words
 HIDDEN = 32
-MASKED = 16                     # one word in so many is masked for training
-ROUNDS, BATCH, RATE = 2, 256, 0.2
+ROUNDS, BATCH, RATE = 2, 1024, 3.2
 CHUNK = 1024
 
 
@@ -79,12 +79,14 @@ class MaskedModel:
             seen, wanted = context[at:at + BATCH], target[at:at + BATCH]
             hidden, error = self.predict(seen)
             error[np.arange(len(wanted)), wanted] -= 1
-            error *= RATE / BATCH * 16
+            error *= RATE / BATCH
             back = (error @ self.out.T) * (1 - hidden ** 2)
             self.out -= hidden.T @ error
             self.bias -= error.sum(axis=0)
-            for i in range(len(REACH)):
-                np.subtract.at(self.near[i], seen[:, i], back)
+            # One flat index for all places is several times faster than an index of rows
+            rows = seen + np.arange(len(REACH)) * (CLASSES + 1)
+            at_value = (rows[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+            np.subtract.at(self.near.reshape(-1), at_value, np.repeat(back, len(REACH), axis=0).ravel())
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.near.ravel(), self.out.ravel(), self.bias])
@@ -109,6 +111,12 @@ def _classes(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(found, at, FREQUENT + (hashes % np.uint64(RARE)).astype(np.int64))
 
 
+def _turns(words: Words, rounds: int) -> np.ndarray:
+    """The round in which each word is masked; it depends on the word and its place in the text."""
+    place = np.arange(len(words.hash)) - np.repeat(words.first[:-1], np.diff(words.first))
+    return mix(words.hash + place.astype(np.uint64)) % np.uint64(rounds)
+
+
 def _count(batches):
     def counted(parts):
         words, n = np.unique(np.concatenate(parts), return_counts=True)
@@ -137,7 +145,7 @@ def _count_classes(frequent: np.ndarray):
 
 
 def train_masked_model(documents: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
-    """Count words and train on all documents.  The driver gets the counts of the
+    """Count words and train on every word of all documents.  The driver gets the counts of the
     most frequent words and of classes, and the averaged weights, whose numbers are
     fixed."""
     texts = documents.filter("text is not null").select("text")
@@ -164,8 +172,7 @@ def train_masked_model(documents: DataFrame, rounds: int = ROUNDS) -> MaskedMode
             for batch in batches:
                 for _, _, words in word_blocks(batch["text"], SPACED, lower=True):
                     classes = own.classes(words.hash)
-                    place = np.arange(len(classes), dtype=np.uint64) + np.uint64(turn << 40)
-                    masked = np.flatnonzero(mix(words.hash + place) % np.uint64(MASKED) == 0)
+                    masked = np.flatnonzero(_turns(words, rounds) == turn)
                     if len(masked):
                         own.train(own.context(classes, words.first)[masked], classes[masked])
                         seen += len(masked)

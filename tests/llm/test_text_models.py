@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cartwise.llm import language, masked_lm, toxicity
+from cartwise.llm.words import find_words
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +100,14 @@ def test_context_predicts_words(spark):
     assert got[0] < 2 and got[200] > 2 * got[0]
 
 
+def test_every_word_is_masked_in_one_round():
+    """Invented words in texts of several lengths."""
+    texts = pa.array([" ".join(f"w{i % 7}" for i in range(n)) for n in (0, 1, 5, 300)])
+    for rounds in (1, 2, 3):
+        turns = masked_lm._turns(find_words(texts), rounds)
+        assert len(turns) == 306 and set(turns.tolist()) == set(range(rounds))
+
+
 def test_each_word_has_its_own_count(spark, monkeypatch):
     """Invented words: 200,000 rare ones, one that occurs often, and one never seen."""
     monkeypatch.setattr(masked_lm, "KNOWN", 100)
