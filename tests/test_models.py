@@ -188,3 +188,25 @@ def test_svd_plus_plus_does_not_depend_on_blocks(spark, planted):
         train, held.union(stranger), epochs=3, block=size).collect()} for size in (10_000, 100))
     assert one.keys() == many.keys() and len(one) == held.count() + 2
     assert all(one[k] == pytest.approx(many[k], abs=1e-9) for k in one)
+
+
+def test_baseline_biases_of_repeated_and_incomplete_ratings(spark):
+    """Made-up ratings, some given twice or without a customer or item."""
+    rows = [(1 + u % 2, u, f"i{(u * 3 + j) % 7}", float((u + j * j) % 5 + 1)) for u in range(12) for j in range(4)]
+    rows += rows[:5]
+    train = spark.createDataFrame(rows + [(1, None, "i1", 5.0), (1, 3, None, 2.0)],
+                                  "segment int, customer_id long, item string, rating double")
+    model = pr.fit_baseline(train, epochs=3)
+    mu = {r.segment: r.mu for r in model.mu.collect()}
+    b_u, b_i = {}, {}
+    for _ in range(3):
+        for bias, other, own, theirs, reg in ((b_i, b_u, 2, 1, 10.0), (b_u, b_i, 1, 2, 15.0)):
+            left = {}
+            for row in rows:
+                left.setdefault((row[0], row[own]), []).append(
+                    row[3] - mu[row[0]] - other.get((row[0], row[theirs]), 0.0))
+            bias.update({k: sum(v) / (reg + len(v)) for k, v in left.items()})
+    got_u = {(r.segment, r.customer_id): r.b_u for r in model.b_u.collect()}
+    got_i = {(r.segment, r.item): r.b_i for r in model.b_i.collect()}
+    for got, want in ((got_u, b_u), (got_i, b_i)):
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
