@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Classifiers are fitted on at most this many labelled documents.
+# ``training_rows`` takes at most this many labelled documents.
 TRAINING_ROWS = 20_000
 
 
