@@ -91,6 +91,14 @@ def test_nearest_raters_do_not_depend_on_slices():
     assert np.array_equal(found[0][1][1], value[4, best])
 
 
+def test_nearest_customers_come_in_groups():
+    s = np.random.default_rng(7).integers(0, 50, 5000) / 50
+    near = np.flatnonzero(s > 0.1)
+    groups = list(sim._nearest_first(s, near))
+    assert len(groups[0]) < 400  # a search that ends here has sorted no others
+    assert np.array_equal(np.concatenate(groups), near[np.argsort(-s[near], kind="stable")])
+
+
 def test_unknown_item_falls_back_to_mean(spark, train):
     p = spark.createDataFrame([(0, 3, "zz")], "segment int, customer_id long, item string")
     for model in (pr.knn_basic, pr.slope_one):
