@@ -43,6 +43,14 @@ def test_cleaning_carries_each_line_once(spark):
     assert plan.count("min(") + plan.count("min_by(") == 1
 
 
+def test_lines_are_shuffled_before_copies_collapse(spark):
+    # An aggregation below the shuffle would sort and spill whole input splits.
+    lines = exports.clean_sales_lines(bill_lines(spark, [("a", 0, 10, 1, 2), ("b", 7, 10, 1, 3)]))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert [tuple(r) for r in lines.select("export_file", "row_no").collect()] == [("a", 0)]
+
+
 def test_stored_lines_follow_their_exports(spark):
     folder = fresh_work_path(spark, "exports-test")
     for rows, expected in [([("a", 0, 1, 1, 2)], 1), ([("b", 0, 2, 1, 3), ("b", 1, 2, 2, 3)], 3)]:

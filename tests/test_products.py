@@ -26,6 +26,14 @@ def test_names_take_the_most_frequent_spelling_and_gaps_are_filled(spark):
     assert products.conform_names(lines.limit(0)).isEmpty()
 
 
+def test_lines_are_not_shuffled_to_meet_few_changed_names(spark):
+    rows = [(1, "P", "Food", "Tea", "F", "A", 7), (1, "P", "Food", "Tea", "F", "A", 7), (1, "P", "food", "Tea", "F", "A", 7)]
+    got = products.conform_names(spark.createDataFrame(rows, LINES))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert [r["brick"] for r in got.collect()] == ["Food"] * 3
+
+
 def test_products_come_from_the_usual_store_if_it_sells_the_item(spark):
     lines = spark.createDataFrame(
         [(1, "P2", None, "tea", None, "Green", 5), (1, "P2", None, "tea", None, "Green", 5),
